@@ -139,9 +139,10 @@ def array_to_table(df: DataFrame, key: str, path: str, sep: str = ".") -> DataFr
     dtype: T.DataType = df.schema
     c: Column | None = None
     for part in path.split("."):
-        fld = dtype[part]  # type: ignore[index]
+        if not isinstance(dtype, T.StructType):
+            raise ValueError(f"{path} does not lead through structs")
         c = col_of(part) if c is None else c.getField(part)
-        dtype = fld.dataType
+        dtype = dtype[part].dataType
     if not isinstance(dtype, T.ArrayType):
         raise ValueError(f"{path} is not an array")
     _child(df, _Array(path, c, dtype, col_of(key)), "t", sep, out, False)

@@ -33,3 +33,12 @@ def curate_observations(raw: DataFrame) -> DataFrame:
 def curate_every_row(raw: DataFrame) -> DataFrame:
     """Curate each landed row on its own, replays and later puts included (no shuffle)."""
     return curate_documents(parsed_rows(raw, W.CURATION_DOCUMENT, keep=("land_id",)))
+
+
+def curate_with_lineage(raw: DataFrame, extras: tuple[str, ...] = ("landed_at", "location_id", "event_time")) -> DataFrame:
+    """The curated table plus columns of each row's landed document (no join back needed)."""
+    from nestcurate.operators.mapping import mapped_column
+
+    docs = current_documents(raw, W.CURATION_DOCUMENT, keep=("land_id", *extras))
+    flat = flatten_documents(docs, keep=extras)
+    return flat.select(*[mapped_column(s, t, ty, flat) for s, t, ty in W.CURATED_MAPPING], *extras)
