@@ -92,7 +92,7 @@ def lenient_cast(c: Column | str, type_name: str) -> Column:
     if t == "string":
         return _col(c).cast("string")
     if t == "date":
-        return F.try_to_date(_col(c).cast("string"), F.lit("yyyy-MM-dd"))
+        return F.try_to_date(_col(c).cast("string"), "yyyy-MM-dd")
     if t in ("timestamp", "timestamp_ntz"):
         return parse_local_timestamp(_col(c).cast("string"))
     return _col(c).try_cast(t)
