@@ -55,22 +55,23 @@ cur AS (
 
 CURRENT_DOCS = CURRENT_ROWS + """,
 docs AS (
-  SELECT land_id, raw_key, location_id, event_time, landed_at, fetch_date, try_cast(body AS JSON) AS j
+  SELECT land_id, raw_key, location_id, event_time, landed_at, fetch_date, try_cast(body AS JSON) AS j,
+    row_number() OVER () AS _rid
   FROM cur
   WHERE try(json_valid(body)) AND json_type(try_cast(body AS JSON)) = 'OBJECT'
 )"""
 
 FLAT_TEXT = CURRENT_DOCS + f""",
 cond AS (
-  SELECT d.land_id, t.ci - 1 AS ci, t.c FROM docs d,
+  SELECT d.land_id, d._rid, t.ci - 1 AS ci, t.c FROM docs d,
   unnest({arr("d.j->'current_condition'")}) WITH ORDINALITY AS t(c, ci)
 ),
 descs AS (
-  SELECT x.land_id, x.ci, t.di - 1 AS di, x.c, t.dsc FROM cond x,
+  SELECT x.land_id, x._rid, x.ci, t.di - 1 AS di, x.c, t.dsc FROM cond x,
   unnest({arr("x.c->'weatherDesc'")}) WITH ORDINALITY AS t(dsc, di)
 ),
 area AS (
-  SELECT d.land_id, t.ai - 1 AS ai, t.a FROM docs d,
+  SELECT d.land_id, d._rid, t.ai - 1 AS ai, t.a FROM docs d,
   unnest({arr("d.j->'nearest_area'")}) WITH ORDINALITY AS t(a, ai)
 ),
 names AS (
@@ -88,7 +89,7 @@ flat AS (
     {", ".join(f"x.c->>'{m}' AS {m}" for m in MEASURES)},
     y.n->>'value' AS areaName, y.r->>'value' AS region, y.co->>'value' AS country,
     y.a->>'latitude' AS latitude, y.a->>'longitude' AS longitude, y.a->>'population' AS population
-  FROM descs x JOIN regions y ON x.land_id = y.land_id
+  FROM descs x JOIN regions y ON x._rid = y._rid
 )"""
 
 
