@@ -26,6 +26,12 @@ def ntz_from_micros(c: Column) -> Column:
     return F.timestamp_add("MICROSECOND", c, F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"))
 
 
+def ntz_hour(c: Column) -> Column:
+    """A TIMESTAMP_NTZ wall time truncated to its hour, still TIMESTAMP_NTZ (``date_trunc`` would not be)."""
+    m = ntz_micros(c)
+    return ntz_from_micros(m - F.pmod(m, F.lit(HOUR_MICROS)))
+
+
 def trailing_sum(
     df: DataFrame, entity: str, ts: str, value: str, span_micros: int, out: str
 ) -> DataFrame:

@@ -184,7 +184,7 @@ def latest_per_area(obs: DataFrame) -> DataFrame:
 
 def observation_gaps(obs: DataFrame) -> DataFrame:
     """Per area: hourly completeness of the series and its longest gap in hours."""
-    hours = obs.select("areaName", F.date_trunc("HOUR", F.col("localObsTimeStamp")).alias("hour")).distinct()
+    hours = obs.select("areaName", series.ntz_hour(F.col("localObsTimeStamp")).alias("hour")).distinct()
     g = series.gap_summary(hours, "areaName", "hour")
     return g.select("areaName", "first_hour", "last_hour", "hours_expected",
                     F.col("hours_present").alias("hours_observed"), "hours_missing", "longest_gap_hours")
@@ -194,7 +194,7 @@ def hourly_temperature(obs: DataFrame) -> DataFrame:
     """Mean non-null temp_C per area and local hour (hours without a value are absent)."""
     return (
         obs.where(F.col("temp_C").isNotNull())
-        .groupBy("areaName", F.date_trunc("HOUR", F.col("localObsTimeStamp")).alias("hour"))
+        .groupBy("areaName", series.ntz_hour(F.col("localObsTimeStamp")).alias("hour"))
         .agg(F.avg("temp_C").alias("temp_C"))
     )
 
