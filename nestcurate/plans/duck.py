@@ -1,4 +1,4 @@
-"""Building blocks of the DuckDB reference queries that state what the named queries return.
+"""Building blocks of the DuckDB statements that say what the named queries return.
 
 Each named query that can be stated in SQL has a top-level constant beside
 its code; these helpers spell out the shared parts (current documents,
