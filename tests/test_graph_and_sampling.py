@@ -34,6 +34,13 @@ def test_components_match_brute_force(spark):
     assert got == _brute(edges)
 
 
+def test_a_long_chain_is_one_component(spark):
+    edges = [(i, str(i)) for i in range(300)] + [(i + 1, str(i)) for i in range(300)]
+    df = spark.createDataFrame(edges, "location_id long, areaName string")
+    got = {r["location_id"]: r["component"] for r in bipartite_components(df, "location_id", "areaName").collect()}
+    assert got == dict.fromkeys(range(301), 0)
+
+
 def test_sample_takes_min_k_distinct_per_stratum(spark):
     folder = tables_dir("sf0.01")
     sample = sample_raw_per_location(spark, folder, seed=11)
