@@ -5,7 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nestcurate.llm import decontamination, mixing, secrets, sharding, simhash, toxicity
+from nestcurate.llm import (
+    decontamination,
+    line_chunks,
+    mixing,
+    page_text,
+    personal_data,
+    quality,
+    secrets,
+    sharding,
+    simhash,
+    toxicity,
+)
 from nestcurate.sources.tables import load
 
 SHARDS = 24
@@ -86,3 +97,30 @@ def secret_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = load(spark, tables_dir, "documents").select("doc_id", "text", "source")
     found = secrets.find_secrets(docs, "text", F.col("doc_id"), F.col("source"))
     return secrets.secret_report(found).select("doc.doc_id", F.col("*")).drop("doc")
+
+
+def personal_data_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mail addresses, IP addresses, card and phone numbers in every document, and likely further ones."""
+    docs = load(spark, tables_dir, "documents").select("doc_id", "text")
+    found = personal_data.find_personal_data(docs, "text")
+    return personal_data.personal_data_report(found).select("doc.doc_id", F.col("*")).drop("doc")
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document without the passages that already stand in another one."""
+    docs = load(spark, tables_dir, "documents").select("doc_id", "text")
+    return line_chunks.dedupe_chunks(docs, "doc_id", "text")
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Statistics of every document and whether the quality rules keep it."""
+    docs = load(spark, tables_dir, "documents")
+    forest = quality.quality_model(docs, load(spark, tables_dir, "labels"))
+    return docs.select("doc_id", quality.quality_verdict(forest, F.col("text"), spark).alias("q")).select("doc_id", "q.*")
+
+
+def page_articles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    pages = load(spark, tables_dir, "pages")
+    text = page_text.main_text(page_text.page_model(pages), F.col("html"))
+    return pages.select("page_id", "url", text.alias("text")).withColumn("n_chars", F.length("text").cast("long"))
