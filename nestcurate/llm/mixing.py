@@ -46,14 +46,16 @@ def topic_centres(docs: DataFrame, text: str, seed: int = 7) -> np.ndarray:
     def profile(texts: pd.Series) -> pd.Series:
         return pd.Series([word_profile(t)[:-1].tolist() for t in texts], dtype=object)
 
-    sample = docs.select(F.col(text).alias("text")).where(F.length(F.trim("text")) > 0).orderBy(
-        F.xxhash64("text")).limit(TOPIC_SAMPLE).select(array_to_vector(profile("text")).alias("features")).persist()
+    profiles = docs.select(F.col(text).alias("text")).where(F.length(F.trim("text")) > 0).orderBy(
+        F.xxhash64("text")).limit(TOPIC_SAMPLE).select(profile("text").alias("profile")).distinct().persist()
     try:
-        if sample.isEmpty():
-            return np.zeros((0, TOPIC_DIMENSIONS))
+        few = [r[0] for r in profiles.limit(TOPICS + 1).collect()]
+        if len(few) <= TOPICS:  # each is a topic of its own
+            return np.array(sorted(few)).reshape(-1, TOPIC_DIMENSIONS)
+        sample = profiles.select(array_to_vector("profile").alias("features"))
         return np.array(KMeans(k=TOPICS, seed=seed, maxIter=15).fit(sample).clusterCenters())
     finally:
-        sample.unpersist()
+        profiles.unpersist()
 
 
 def topic_and_tokens(docs: DataFrame, text: str) -> Column:
