@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 WHOLE_NUMBER = r"^[+-]?[0-9]+$"
 DECIMAL_NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 # Local observation time, pattern yyyy-MM-dd h:mm a with AM/PM in any case.
-LOCAL_TIME = r"^([0-9]{4})-([0-9]{2})-([0-9]{2}) ([0-9]{1,2}):([0-9]{2}) ([AaPp][Mm])$"
+LOCAL_TIME = r"^([0-9]{4})-([0-9]{2})-([0-9]{2}) ([0-9]{1,2}):([0-9]{2}) ([AaPp][Mm])\z"
 
 
 def _col(c: Column | str) -> Column:

@@ -55,11 +55,11 @@ FROM n GROUP BY location_id"""
 def late_landings(spark: SparkSession, tables_dir: str, threshold_seconds: int = 3600) -> DataFrame:
     """Per fetch date: landings, those more than an hour late, and the longest delay in seconds."""
     raw = _raw(spark, tables_dir)
-    delay = F.floor((F.unix_micros("landed_at") - F.unix_micros("event_time")) / F.lit(1_000_000))
+    micros = F.unix_micros("landed_at") - F.unix_micros("event_time")
     return raw.groupBy("fetch_date").agg(
         F.count_distinct("land_id").alias("landed"),
-        F.count_distinct(F.when(delay > threshold_seconds, F.col("land_id"))).alias("late"),
-        F.max(delay).cast("bigint").alias("max_delay_seconds"),
+        F.count_distinct(F.when(micros > threshold_seconds * 1_000_000, F.col("land_id"))).alias("late"),
+        F.floor(F.max(micros) / F.lit(1_000_000)).cast("bigint").alias("max_delay_seconds"),
     )
 
 

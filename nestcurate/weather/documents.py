@@ -22,10 +22,15 @@ JSON_OBJECT_START = r"^[ \t\r\n]*\{"
 
 
 def parse_body(body: Column, schema: T.StructType) -> Column:
-    """Parse text against ``schema`` without raising; malformed text goes to ``_corrupt_record``."""
-    return F.from_json(
-        body, W.with_corrupt(schema), {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": W.CORRUPT}
-    )
+    """Parse text against ``schema`` without raising; null unless the whole text is one JSON value.
+
+    The body is read as a member of an object whose last member must be
+    reached: text after the value then breaks the parse, while a field of an
+    unexpected type only makes that field null.
+    """
+    whole = T.StructType([T.StructField("body", schema), T.StructField("end", T.BooleanType())])
+    read = F.from_json(F.concat(F.lit('{"body":'), body, F.lit(',"end":true}')), whole, {"mode": "PERMISSIVE"})
+    return F.when(read["end"], read["body"].withField(W.CORRUPT, F.lit(None).cast("string")))
 
 
 def is_object(parsed: Column, body: Column) -> Column:
