@@ -67,10 +67,11 @@ def dedupe_chunks(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
     shared_dir(docs.sparkSession)
     key = ["key", "check"]
     columns = [c for c in docs.columns if c != "n_removed"]
-    rows = docs.select(F.struct(*columns).alias("doc"), F.col(text).alias("text"),
+    rows = docs.select(F.struct(*columns).alias("doc"),
                        F.xxhash64(doc_id, text).alias("key"), F.xxhash64(text, doc_id).alias("check"))
+    texts = rows.select(F.col("doc")[text].alias("text"), *key)
     # An outer generator: for an inner one, Spark would first cut every text only to see whether it has chunks.
-    places = with_chunks(rows.select("text", *key), "text").select(*key, F.posexplode_outer("chunks").alias("at", "chunk")).where(
+    places = with_chunks(texts, "text").select(*key, F.posexplode_outer("chunks").alias("at", "chunk")).where(
         (F.col("chunk.lines") > 1) & (F.length("chunk.text") >= LEAST_CHARS)).select(
         *key, "at", F.xxhash64("chunk.text").alias("hash")).distinct().checkpoint()
 
@@ -78,16 +79,17 @@ def dedupe_chunks(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
     repeated = first.select("hash", "first").checkpoint()
     # The text of every repeated chunk, from the document where it stays.
     givers = repeated.groupBy("first.key", "first.check").agg(F.collect_list(F.struct("first.at", "hash")).alias("given"))
-    originals = with_chunks(rows.join(givers, key).select("text", *key, "given").dropDuplicates(key), "text").select(
+    originals = with_chunks(texts.join(givers, key).dropDuplicates(key), "text").select(
         F.explode("given").alias("one"), "chunks").select("one.hash", F.get("chunks", F.col("one.at"))["text"].alias("original"))
     copies = places.join(repeated, "hash").where(F.struct(*key, "at") != F.col("first")).select(*key, "at", "hash").join(
         originals, "hash").groupBy(*key).agg(F.map_from_entries(F.collect_list(F.struct("at", "original"))).alias("copies"))
 
-    marked = rows.join(copies, key, "left")
-    untouched = marked.where("copies IS NULL").select("doc", F.col("text").alias("left"), F.lit(0).alias("n_removed"))
+    # Only texts with copies are cut again; one join brings both kinds together.
+    marked = rows.join(copies, key, "left").withColumn("text", F.when(F.col("copies").isNotNull(), F.col("doc")[text]))
     kept = F.filter("chunks", lambda chunk, i: ~chunk["text"].eqNullSafe(F.try_element_at("copies", i)))
-    shortened = with_chunks(marked.where("copies IS NOT NULL"), "text").withColumn("kept", kept).select(
-        "doc", F.array_join(F.transform("kept", lambda c: c["text"]), "").alias("left"),
-        (F.size("chunks") - F.size("kept")).alias("n_removed"))
-    return untouched.union(shortened).select(
-        *[F.col("left").alias(c) if c == text else F.col("doc")[c].alias(c) for c in columns], "n_removed")
+    shortened = with_chunks(marked, "text").withColumn("kept", kept)
+    left = F.when(F.col("copies").isNull(), F.col("doc")[text]).otherwise(
+        F.array_join(F.transform("kept", lambda c: c["text"]), ""))
+    return shortened.select(
+        *[left.alias(c) if c == text else F.col("doc")[c].alias(c) for c in columns],
+        F.when(F.col("copies").isNull(), 0).otherwise(F.size("chunks") - F.size("kept")).alias("n_removed"))
