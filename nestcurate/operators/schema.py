@@ -1,123 +1,119 @@
 """Schema discovery over JSON text columns: value paths, inferred types, drift and evolution.
 
-Documents are parsed once into VARIANT and walked level by level with one
-generator per level: a container row is replaced by a marker for itself and
-one row per child. The walk never leaves the task that parsed the document;
-only the final per-path aggregation shuffles, and it is pre-aggregated per
-task. Paths join field names with ``.``; ``[]`` follows an array for its
-elements, e.g. ``current_condition[].weatherDesc[].value``.
+Each task reads its documents once and walks them with an explicit stack, so
+any depth is covered. What leaves a task is one row per path and kind found
+in a batch, never the values, so the aggregation after it is small. Paths
+join field names with ``.``; ``[]`` follows an array for its elements, e.g.
+``current_condition[].weatherDesc[].value``.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from collections.abc import Iterator
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-MAX_DEPTH = 10
+from nestcurate.functions.json_text import read_object
 
-# Value kinds as the walk reports them; "integer" and "fraction" are both JSON numbers.
 OBJECT, ARRAY, NULL = "object", "array", "null"
-
-
-def _kind(v: Column) -> Column:
-    leaf = F.schema_of_variant(v)
-    return (
-        F.when(v.isNull(), F.lit(None))
-        .when(F.try_variant_get(v, "$", "map<string,variant>").isNotNull(), F.lit(OBJECT))
-        .when(F.try_variant_get(v, "$", "array<variant>").isNotNull(), F.lit(ARRAY))
-        .when(F.is_variant_null(v), F.lit(NULL))
-        .when(leaf == "STRING", F.lit("string"))
-        .when(leaf == "BOOLEAN", F.lit("boolean"))
-        .when(leaf.rlike(r"^(TINYINT|SMALLINT|INT|BIGINT|DECIMAL\(\d+,0\))$"), F.lit("integer"))
-        .otherwise(F.lit("fraction"))
-    )
-
-
-_NODE = "struct<path:string,v:variant,kind:string,done:boolean,anc:array<struct<p:string,k:string>>>"
-
-
-def value_paths(docs: DataFrame, variant_col: str, keep: list[str], max_depth: int = MAX_DEPTH) -> DataFrame:
-    """One row per value found in each document: ``keep`` columns, ``path``, ``kind``, ``anc``.
-
-    ``anc`` lists the container paths above the value with the kind each must
-    have (object before ``.``, array before ``[]``). Containers deeper than
-    ``max_depth`` are reported but not entered.
+KINDS = {dict: OBJECT, list: ARRAY, str: "string", bool: "boolean", int: "number", float: "number", type(None): NULL}
+
+
+FOUND = T.StructType([
+    T.StructField("path", T.StringType()), T.StructField("kind", T.StringType()),
+    T.StructField("fractional", T.BooleanType()),
+    T.StructField("within", T.ArrayType(T.StructType([
+        T.StructField("path", T.StringType()), T.StructField("kind", T.StringType())]))),
+    T.StructField("docs", T.LongType()), T.StructField("found", T.LongType()),
+])
+
+
+def paths_in(document: dict) -> dict[tuple[str | None, str], list]:
+    """``(path, kind) -> [values, any fraction, containers above]`` of one document, whose own path is None."""
+    found: dict[tuple[str | None, str], list] = {}
+    todo = [(None, document, ())]
+    while todo:
+        path, value, within = todo.pop()
+        kind = KINDS[type(value)]
+        entry = found.setdefault((path, kind), [0, False, within])
+        entry[0] += 1
+        entry[1] |= type(value) is float
+        if kind in (OBJECT, ARRAY):
+            inside = within if path is None else (*within, (path, kind))
+            if kind == ARRAY:
+                todo.extend((f"{path}[]", item, inside) for item in value)
+            else:
+                todo.extend((name if path is None else f"{path}.{name}", item, inside) for name, item in value.items())
+    return found
+
+
+def value_paths(rows: DataFrame, body: str, keep: list[str]) -> DataFrame:
+    """The paths found in the JSON objects of column ``body``, one row per ``keep`` values, path and kind.
+
+    ``docs`` counts the documents with such a value and ``found`` the values;
+    ``fractional`` tells whether a number among them has a fraction or an
+    exponent. ``within`` lists the containers above the path with the kind
+    each must have. The row with a null path stands for the documents
+    themselves. Other bodies are ignored.
     """
-    v0 = F.col(variant_col)
-    start = docs.where(v0.isNotNull()).select(
-        *keep,
-        F.struct(
-            F.lit("").alias("path"), v0.alias("v"), _kind(v0).alias("kind"), F.lit(False).alias("done"),
-            F.array().cast("array<struct<p:string,k:string>>").alias("anc"),
-        ).alias("n"),
-    )
-    cur = start
-    for _ in range(max_depth):
-        n = F.col("n")
-        path, v, kind, anc = n.getField("path"), n.getField("v"), n.getField("kind"), n.getField("anc")
-        me = F.struct(path.alias("path"), F.lit(None).cast("variant").alias("v"), kind.alias("kind"),
-                      F.lit(True).alias("done"), anc.alias("anc"))
-        child_anc = F.when(path == "", F.array().cast("array<struct<p:string,k:string>>")).otherwise(
-            F.concat(anc, F.array(F.struct(path.alias("p"), kind.alias("k")))))
-
-        def obj_child(e: Column) -> Column:
-            key = e.getField("key")
-            cv = e.getField("value")
-            return F.struct(
-                F.when(path == "", key).otherwise(F.concat(path, F.lit("."), key)).alias("path"),
-                cv.alias("v"), _kind(cv).alias("kind"), F.lit(False).alias("done"), child_anc.alias("anc"))
-
-        def arr_child(x: Column) -> Column:
-            return F.struct(F.concat(path, F.lit("[]")).alias("path"), x.alias("v"), _kind(x).alias("kind"),
-                            F.lit(False).alias("done"), child_anc.alias("anc"))
-
-        as_map = F.try_variant_get(v, "$", "map<string,variant>")
-        as_arr = F.try_variant_get(v, "$", "array<variant>")
-        nodes = (
-            F.when(n.getField("done") | ~kind.isin(OBJECT, ARRAY), F.array(n))
-            .when(kind == OBJECT, F.concat(F.array(me), F.transform(F.map_entries(as_map), obj_child)))
-            .otherwise(F.concat(F.array(me), F.transform(as_arr, arr_child)))
-        )
-        cur = cur.select(*keep, F.explode(nodes.cast(f"array<{_NODE}>")).alias("n"))
-    return cur.where(F.col("n.path") != "").select(
-        *keep, F.col("n.path").alias("path"), F.col("n.kind").alias("kind"), F.col("n.anc").alias("anc"))
+    def text(name: str | None) -> str | None:
+        return None if name is None else name.encode("utf-8", "replace").decode("utf-8")
+
+    def walk(batches: Iterator) -> Iterator:
+        import pandas as pd
+
+        for batch in batches:
+            total: dict[tuple, list] = {}
+            for content, *kept in batch.itertuples(index=False, name=None):
+                document = read_object(content, parse_int=len)  # of a whole number only the kind matters
+                if document is None:
+                    continue
+                for (path, kind), (values, fraction, within) in paths_in(document).items():
+                    entry = total.setdefault((*kept, path, kind), [False, within, 0, 0])
+                    entry[0] |= fraction
+                    entry[2] += 1
+                    entry[3] += values
+            yield pd.DataFrame(
+                [(*key[:-2], text(key[-2]), key[-1], fraction, [{"path": text(p), "kind": k} for p, k in within], docs, values)
+                 for key, (fraction, within, docs, values) in total.items()],
+                columns=[*keep, *FOUND.names])
+
+    found = T.StructType([*[rows.schema[k] for k in keep], *FOUND.fields])
+    return rows.select(body, *keep).mapInPandas(walk, found).groupBy(*keep, "path", "kind").agg(
+        F.bool_or("fractional").alias("fractional"), F.min("within").alias("within"),
+        F.sum("docs").alias("docs"), F.sum("found").alias("found"))
 
 
 def merged_types(paths: DataFrame) -> DataFrame:
-    """``(path, data_type, anc)`` under the merge rules, before the ancestor check.
+    """``(path, data_type, within)`` under the merge rules, before the ancestor check.
 
-    Nulls add nothing and a path seen only as null is string; integers with
-    fractions give double; any other mix gives string.
+    Nulls add nothing and a path seen only as null is string; whole numbers
+    with fractions give double; any other mix gives string.
     """
-    g = paths.groupBy("path").agg(
+    g = paths.where(F.col("path").isNotNull()).groupBy("path").agg(
         F.collect_set(F.when(F.col("kind") != NULL, F.col("kind"))).alias("kinds"),
-        F.first("anc").alias("anc"),
+        F.bool_or("fractional").alias("fractional"),
+        F.min("within").alias("within"),
     )
-    k = F.col("kinds")
-    one = F.size(k) == 1
+    only = F.when(F.size("kinds") == 1, F.get("kinds", F.lit(0)))
     dtype = (
-        F.when(F.size(k) == 0, F.lit("string"))
-        .when(one & F.array_contains(k, "integer"), F.lit("bigint"))
-        .when(F.forall(k, lambda x: x.isin("integer", "fraction")), F.lit("double"))
-        .when(one & F.array_contains(k, OBJECT), F.lit("struct"))
-        .when(one & F.array_contains(k, ARRAY), F.lit("array"))
-        .when(one & F.array_contains(k, "boolean"), F.lit("boolean"))
+        F.when(only == OBJECT, F.lit("struct"))
+        .when(only == ARRAY, F.lit("array"))
+        .when(only == "boolean", F.lit("boolean"))
+        .when(only == "number", F.when(F.col("fractional"), F.lit("double")).otherwise(F.lit("bigint")))
         .otherwise(F.lit("string"))
     )
-    return g.select("path", dtype.alias("data_type"), "anc")
+    return g.select("path", dtype.alias("data_type"), "within")
 
 
 def consistent(types: DataFrame) -> DataFrame:
     """Keep paths whose every ancestor was typed as the container its path implies."""
-    need = types.select("path", F.explode("anc").alias("a")).select(
-        "path", F.col("a.p").alias("ap"), F.col("a.k").alias("ak"))
+    need = types.select("path", F.explode("within").alias("a")).select(
+        "path", F.col("a.path").alias("ap"), F.when(F.col("a.kind") == OBJECT, "struct").otherwise("array").alias("ak"))
     have = types.select(F.col("path").alias("ap"), F.col("data_type").alias("at"))
-    bad = need.join(have, "ap", "left").where(
-        F.col("at").isNull()
-        | ((F.col("ak") == OBJECT) & (F.col("at") != "struct"))
-        | ((F.col("ak") == ARRAY) & (F.col("at") != "array"))
-    ).select("path").distinct()
+    bad = need.join(have, "ap").where("ak <> at").select("path").distinct()
     return types.join(bad, "path", "left_anti")
 
 
@@ -127,11 +123,6 @@ def infer_paths(paths: DataFrame) -> DataFrame:
     return t.where(~F.col("path").endswith("[]")).select("path", "data_type")
 
 
-def json_kind(kind: Column) -> Column:
-    """The JSON kind of a walked value: string, number, boolean, object or array."""
-    return F.when(kind.isin("integer", "fraction"), F.lit("number")).otherwise(kind)
-
-
 # ------------------------------------------------------------------ schema objects
 _LEAF = {"string": T.StringType(), "bigint": T.LongType(), "double": T.DoubleType(),
          "boolean": T.BooleanType(), "int": T.IntegerType(), "float": T.FloatType()}

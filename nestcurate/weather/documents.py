@@ -21,15 +21,23 @@ from nestcurate.weather import schema as W
 JSON_OBJECT_START = r"^[ \t\r\n]*\{"
 
 
-def parse_body(body: Column, schema: T.StructType) -> Column:
-    """Parse text against ``schema`` without raising; null unless the whole text is one JSON value.
+STRICT = {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
+def read_whole(body: Column, schema: T.StructType) -> Column:
+    """``struct(body, end)``: the text read against ``schema``; ``end`` is true only if it is one JSON value.
 
-    The body is read as a member of an object whose last member must be
-    reached: text after the value then breaks the parse, while a field of an
-    unexpected type only makes that field null.
+    The text is read as a member of an object whose last member must be
+    reached: anything after the value then breaks the parse, while a field of
+    an unexpected type only makes that field null.
     """
     whole = T.StructType([T.StructField("body", schema), T.StructField("end", T.BooleanType())])
-    read = F.from_json(F.concat(F.lit('{"body":'), body, F.lit(',"end":true}')), whole, {"mode": "PERMISSIVE"})
+    return F.from_json(F.concat(F.lit('{"body":'), body, F.lit(',"end":true}')), whole, STRICT)
+
+
+def parse_body(body: Column, schema: T.StructType) -> Column:
+    """Parse text against ``schema`` without raising; null unless the whole text is one JSON value."""
+    read = read_whole(body, schema)
     return F.when(read["end"], read["body"].withField(W.CORRUPT, F.lit(None).cast("string")))
 
 

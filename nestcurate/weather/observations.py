@@ -227,22 +227,29 @@ def area_dimension(curated: DataFrame) -> DataFrame:
 
 
 def attribute_history(curated: DataFrame) -> DataFrame:
-    """Slowly changing history of each area's attributes, one row per run of equal values."""
-    rows = curated.where(F.col("areaName").isNotNull() & F.col("localObsTimeStamp").isNotNull())
+    """Slowly changing history of each area's attributes, one row per run of equal values.
+
+    Runs are found inside each area's days first. Only their first rows are
+    then compared across the days of an area, so no task sorts all its rows.
+    """
     attrs = ["region", "country", "latitude", "longitude", "population"]
-    w = Window.partitionBy("areaName").orderBy(
-        F.col("localObsTimeStamp").asc_nulls_first(), F.col("id").asc_nulls_first(), F.col("index").asc_nulls_first(),
-        F.col("country").asc_nulls_first(), F.col("region").asc_nulls_first(),
-    )
-    prev = F.lag(F.struct(*attrs)).over(w)
-    starts = rows.select("areaName", *attrs, "localObsTimeStamp", "id", "index",
-                         (prev.isNull() | ~prev.eqNullSafe(F.struct(*attrs))).alias("__start"))
-    changes = starts.where("__start")
-    w2 = Window.partitionBy("areaName").orderBy(
-        F.col("localObsTimeStamp").asc_nulls_first(), F.col("id").asc_nulls_first(), F.col("index").asc_nulls_first(),
-        F.col("country").asc_nulls_first(), F.col("region").asc_nulls_first(),
-    )
-    return changes.select(
+    order = [F.col(c).asc_nulls_first() for c in ("localObsTimeStamp", "id", "index", "country", "region")]
+
+    def run_starts(rows: DataFrame, *keys: Column | str) -> DataFrame:
+        before = F.lag(F.struct(*attrs)).over(Window.partitionBy(*keys).orderBy(*order))
+        return rows.withColumn("__before", before).where(
+            F.col("__before").isNull() | ~F.col("__before").eqNullSafe(F.struct(*attrs))).drop("__before")
+
+    rows = curated.where(F.col("areaName").isNotNull() & F.col("localObsTimeStamp").isNotNull()).select(
+        "areaName", *attrs, "localObsTimeStamp", "id", "index")
+    starts = run_starts(run_starts(rows, "areaName", F.to_date("localObsTimeStamp")), "areaName")
+    return starts.select(
         "areaName", *attrs, F.col("localObsTimeStamp").alias("valid_from"),
-        F.lead("localObsTimeStamp").over(w2).alias("valid_to"),
+        F.lead("localObsTimeStamp").over(Window.partitionBy("areaName").orderBy(*order)).alias("valid_to"),
     )
+
+
+def hourly_profile(obs: DataFrame) -> DataFrame:
+    """Each area's daily cycle: observations, mean temperature and mean rain per local hour of day."""
+    return obs.groupBy("areaName", F.hour("localObsTimeStamp").alias("local_hour")).agg(
+        F.count("*").alias("observations"), F.avg("temp_C").alias("mean_temp_C"), F.avg("precipMM").alias("mean_precipMM"))
