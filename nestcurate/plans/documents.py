@@ -93,7 +93,7 @@ def drop_unused_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def flatten_forecasts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Forecast days and their hourly entries as typed rows."""
-    return WT.forecast_rows(_raw(spark, tables_dir))
+    return WT.forecast_rows(_raw(spark, tables_dir)).drop("reported_temp_C", "reported_at")
 
 
 FLATTEN_FORECASTS_SQL = "WITH " + duck.CURRENT_DOCS + f""",

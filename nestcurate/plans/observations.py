@@ -179,6 +179,17 @@ RANGE_VIOLATIONS_SQL = "WITH " + DEDUP + "\n" + "\nUNION ALL\n".join(
 )
 
 
+def area_hourly_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each area's daily cycle: mean temperature and rain per local hour of day."""
+    return O.hourly_profile(_dedup(spark, tables_dir))
+
+
+AREA_HOURLY_PROFILE_SQL = "WITH " + DEDUP + """
+SELECT areaName, CAST(hour(localObsTimeStamp) AS INTEGER) AS local_hour, count(*) AS observations,
+  avg(temp_C) AS mean_temp_C, avg(precipMM) AS mean_precipMM
+FROM dedup GROUP BY ALL"""
+
+
 def latest_observation_per_area(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Current conditions board: the latest observation of every area."""
     return O.latest_per_area(_dedup(spark, tables_dir))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import types as T
 
 from nestcurate.operators.mapping import apply_mapping
 from nestcurate.weather import schema as W
@@ -42,3 +43,12 @@ def curate_with_lineage(raw: DataFrame, extras: tuple[str, ...] = ("landed_at",
     docs = current_documents(raw, W.CURATION_DOCUMENT, keep=("land_id", *extras))
     flat = flatten_documents(docs, keep=extras)
     return flat.select(*[mapped_column(s, t, ty, flat) for s, t, ty in W.CURATED_MAPPING], *extras)
+
+
+def curate_with_measures(raw: DataFrame, measures: tuple[str, ...]) -> DataFrame:
+    """The curated table plus further whole-number fields of each row's current_condition element."""
+    conditions = W.CURATION_DOCUMENT["current_condition"].dataType.elementType
+    wider = T.StructType([*conditions, *[T.StructField(m, T.StringType()) for m in measures]])
+    schema = T.StructType([T.StructField("current_condition", T.ArrayType(wider)), W.CURATION_DOCUMENT["nearest_area"]])
+    flat = flatten_documents(current_documents(raw, schema, keep=("land_id",)), keep=tuple(f"c.{m}" for m in measures))
+    return apply_mapping(flat, [*W.CURATED_MAPPING, *[(m, m, "int") for m in measures]])

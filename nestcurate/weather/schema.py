@@ -73,6 +73,7 @@ CURATION_DOCUMENT = _struct([
 ])
 
 FORECAST_DOCUMENT = _struct([
+    ("current_condition", T.ArrayType(_struct([("localObsDateTime", S), ("temp_C", S)]))),
     ("nearest_area", T.ArrayType(_struct([("areaName", VALUE_ARRAY)]))),
     ("weather", T.ArrayType(_struct([
         ("date", S),
