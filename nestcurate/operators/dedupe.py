@@ -31,24 +31,3 @@ def latest_per_key(
     payload = F.struct(*[col_of(c) for c in cols if c not in keys])
     agg = df.groupBy(*[col_of(k) for k in keys]).agg(F.max_by(payload, _order(order)).alias("__r"))
     return agg.select(*[col_of(c) if c in keys else F.col("__r").getField(c).alias(c) for c in cols])
-
-
-def earliest_per_key(
-    df: DataFrame, keys: Sequence[str], order: Sequence[Column | str], columns: Sequence[str] | None = None
-) -> DataFrame:
-    """One row per ``keys``: the row with the smallest ``order``."""
-    cols = list(columns) if columns is not None else df.columns
-    payload = F.struct(*[col_of(c) for c in cols if c not in keys])
-    agg = df.groupBy(*[col_of(k) for k in keys]).agg(F.min_by(payload, _order(order)).alias("__r"))
-    return agg.select(*[col_of(c) if c in keys else F.col("__r").getField(c).alias(c) for c in cols])
-
-
-def sort_key_nulls_first(c: Column | str) -> Column:
-    """A struct that orders nulls before every value, for use inside ``max_by`` orderings."""
-    x = col_of(c) if isinstance(c, str) else c
-    return F.struct(x.isNotNull().alias("present"), x.alias("value"))
-
-
-def descending(c: Column) -> Column:
-    """Reverse a numeric ordering inside a max-by struct."""
-    return -c

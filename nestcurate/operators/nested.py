@@ -40,7 +40,6 @@ def col_of(name: str) -> Column:
     return F.col(quote(name))
 
 
-# --------------------------------------------------------------------------- N2
 def _flatten_struct_cols(c: Column, dtype: T.DataType, name: str, sep: str) -> list[Column]:
     if isinstance(dtype, T.StructType):
         out: list[Column] = []
@@ -61,7 +60,6 @@ def flatten_structs(df: DataFrame, sep: str = ".") -> DataFrame:
     return df.select(*cols)
 
 
-# --------------------------------------------------------------------------- N1 / N3
 @dataclass
 class _Array:
     path: str  # dotted source path, ".val" between array levels
@@ -133,95 +131,6 @@ def relationalize(
     return tables
 
 
-def array_to_table(df: DataFrame, key: str, path: str, sep: str = ".") -> DataFrame:
-    """One array (top level or inside structs) as a child table ``(id, index, <path>.val...)``."""
-    out: dict[str, DataFrame] = {}
-    dtype: T.DataType = df.schema
-    c: Column | None = None
-    for part in path.split("."):
-        if not isinstance(dtype, T.StructType):
-            raise ValueError(f"{path} does not lead through structs")
-        c = col_of(part) if c is None else c.getField(part)
-        dtype = dtype[part].dataType
-    if not isinstance(dtype, T.ArrayType):
-        raise ValueError(f"{path} is not an array")
-    _child(df, _Array(path, c, dtype, col_of(key)), "t", sep, out, False)
-    return out["t_" + path]
-
-
-def array_paths(schema: T.StructType, prefix: str = "") -> list[str]:
-    """Every array path of a schema in relationalize naming, parents before children."""
-    found: list[str] = []
-
-    def walk(dtype: T.DataType, path: str) -> None:
-        if isinstance(dtype, T.StructType):
-            for f in dtype.fields:
-                walk(f.dataType, f"{path}.{f.name}" if path else f.name)
-        elif isinstance(dtype, T.ArrayType):
-            found.append(path)
-            walk(dtype.elementType, path + "." + VAL)
-
-    walk(schema, prefix)
-    return found
-
-
-def _array_segments(schema: T.StructType) -> list[tuple[str, list[list[str]]]]:
-    """Each array path with the field chains leading from one array level to the next."""
-    found: list[tuple[str, list[list[str]]]] = []
-
-    def walk(dtype: T.DataType, path: str, segs: list[list[str]], chain: list[str]) -> None:
-        if isinstance(dtype, T.StructType):
-            for f in dtype.fields:
-                walk(f.dataType, f"{path}.{f.name}" if path else f.name, segs, chain + [f.name])
-        elif isinstance(dtype, T.ArrayType):
-            here = segs + [chain]
-            found.append((path, here))
-            walk(dtype.elementType, path + "." + VAL, here, [])
-
-    walk(schema, "", [], [])
-    return found
-
-
-def _get(base: Column | None, chain: list[str]) -> Column:
-    c = base
-    for i, name in enumerate(chain):
-        c = col_of(name) if (c is None and i == 0) else c.getField(name)
-    return c
-
-
-def _element_count(segs: list[list[str]], base: Column | None) -> Column:
-    arr = _get(base, segs[0])
-    if len(segs) == 1:
-        return F.coalesce(F.array_size(arr), F.lit(0)).cast("bigint")
-    return F.coalesce(
-        F.aggregate(arr, F.lit(0).cast("bigint"), lambda acc, x: acc + _element_count(segs[1:], x)),
-        F.lit(0).cast("bigint"),
-    )
-
-
-def array_element_counts(df: DataFrame, schema: T.StructType, name: str = "root") -> DataFrame:
-    """Rows each relationalize table would hold, counted in one aggregation pass.
-
-    Sizes of nested arrays are summed with higher-order functions inside each
-    row, so no table is materialised and the input is read once. Returns
-    ``(table_name, rows)``; a table with no elements anywhere has 0 rows.
-    """
-    paths = _array_segments(schema)
-    aggs = [F.count(F.lit(1)).alias("__root")] + [
-        F.sum(_element_count(segs, None)).alias(f"__t{i}") for i, (_, segs) in enumerate(paths)
-    ]
-    totals = df.agg(*aggs)
-    entries = [F.struct(F.lit(name).alias("table_name"), F.col("__root").cast("bigint").alias("rows"))] + [
-        F.struct(
-            F.lit(f"{name}_{p}").alias("table_name"),
-            F.coalesce(F.col(f"__t{i}"), F.lit(0)).cast("bigint").alias("rows"),
-        )
-        for i, (p, _) in enumerate(paths)
-    ]
-    return totals.select(F.inline(F.array(*entries)))
-
-
-# --------------------------------------------------------------------------- J1
 def join_frames(
     left: DataFrame, right: DataFrame, left_key: str, right_key: str, left_name: str = "left", how: str = "inner"
 ) -> DataFrame:
@@ -232,7 +141,6 @@ def join_frames(
     return renamed.join(right, renamed[quote(lk)] == right[quote(right_key)], how)
 
 
-# --------------------------------------------------------------------------- J4
 def explode_paths(df: DataFrame, steps: list[tuple[str, str]], keep_empty: bool = False) -> DataFrame:
     """Chain one generator per array path: each step is ``(alias, path)``.
 
@@ -256,7 +164,6 @@ def explode_paths(df: DataFrame, steps: list[tuple[str, str]], keep_empty: bool
     return out
 
 
-# --------------------------------------------------------------------------- P1
 def _drop_in(c: Column, dtype: T.DataType, parts: list[str]) -> Column:
     if isinstance(dtype, T.ArrayType):
         return F.transform(c, lambda x: _drop_in(x, dtype.elementType, parts))

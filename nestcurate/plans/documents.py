@@ -56,7 +56,7 @@ FROM area"""
 
 def relationalize_rejoin(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Flat rows rebuilt from the split tables by equi-joins alone (keys only, no positions)."""
-    t = WT.split_documents(_raw(spark, tables_dir), sep=".")
+    t = WT.split_documents(_raw(spark, tables_dir), sep=".", store=True)
     root = t["root"].select("land_id", "current_condition", "nearest_area")
     cond = t["root_current_condition"]
     desc = t["root_current_condition.val.weatherDesc"]

@@ -5,7 +5,6 @@ from collections import Counter
 from pyspark.sql import functions as F
 
 from nestcurate.operators.nested import (
-    array_element_counts,
     drop_fields,
     explode_paths,
     flatten_structs,
@@ -13,7 +12,7 @@ from nestcurate.operators.nested import (
     relationalize,
 )
 from nestcurate.weather import schema as W
-from nestcurate.weather.documents import flatten_documents, parse_body
+from nestcurate.weather.documents import flatten_documents, is_object, parse_body
 
 # Made-up documents: two descriptions and two regions, an empty description list,
 # a missing area list, and a body that is not an object.
@@ -31,7 +30,7 @@ BODIES = [
 def _docs(spark):
     raw = spark.createDataFrame(BODIES, "land_id long, body string")
     p = parse_body(F.col("body"), W.CURATION_DOCUMENT)
-    return raw.select("land_id", p.alias("p")).where(F.col("p._corrupt_record").isNull()).select(
+    return raw.where(is_object(p, F.col("body"))).select("land_id", p.alias("p")).select(
         "land_id", F.col("p").dropFields("_corrupt_record").alias("doc"))
 
 
@@ -71,13 +70,6 @@ def test_child_keys_link_nested_arrays(spark):
     assert desc == [("1/0", 0), ("1/0", 1), ("3/0", 0)]
 
 
-def test_element_counts_match_split_tables(spark):
-    nested = _docs(spark).select("land_id", "doc.current_condition", "doc.nearest_area")
-    counts = {r["table_name"]: r["rows"] for r in array_element_counts(nested.drop("land_id"), nested.drop("land_id").schema).collect()}
-    tables = relationalize(nested, "land_id")
-    assert counts == {name: df.count() for name, df in tables.items()}
-
-
 def test_flatten_structs_and_drop_fields(spark):
     df = spark.createDataFrame([((1, (2, 3)), [(4, 5)])], "s struct<a:int,b:struct<c:int,d:int>>, arr array<struct<x:int,y:int>>")
     assert flatten_structs(df, "_").columns == ["s_a", "s_b_c", "s_b_d", "arr"]

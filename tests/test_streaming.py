@@ -19,3 +19,13 @@ def test_incremental_curation_survives_restart(spark, tmp_path):
     got = sorted(map(tuple, read_partitioned(spark, out).select("id", "index", "temp_C").collect()), key=str)
     want = sorted(map(tuple, curate_every_row(raw).select("id", "index", "temp_C").collect()), key=str)
     assert got == want
+
+
+def test_landing_counts_grow_with_each_run(spark, tmp_path):
+    src, out, ck = (str(tmp_path / name) for name in ("src", "out", "ck"))
+    row = "SELECT 1L AS land_id, 'k' AS raw_key, {} AS location_id, TIMESTAMP '2024-01-01 0{}:30:00' AS event_time"
+    for batch in ([(7, 1), (7, 1), (8, 2)], [(7, 1), (8, 3)]):
+        spark.sql(" UNION ALL ".join(row.format(f"{place}L", hour) for place, hour in batch)).write.mode("append").parquet(src)
+        jobs.landing_counts(spark, src, out, ck)
+    counts = jobs.read_landing_counts(spark, out).selectExpr("location_id", "hour(window_start)", "rows").collect()
+    assert sorted(map(tuple, counts)) == [(7, 1, 3), (8, 2, 1), (8, 3, 1)]
