@@ -1,95 +1,162 @@
 """Removing passages that repeat across documents, cut where their content says.
 
-A text is a sequence of lines; long lines count as several, one for each
-sentence. A rolling hash over neighbouring line hashes decides where a chunk
-ends, so the same passage is cut alike wherever it stands, however much text
-comes before it. Chunks of several lines that occur more than once in the
-corpus stay at their first place only. Hashes propose the repeats; the bytes
-decide.
+A text is a sequence of words. A rolling hash over neighbouring words is
+compared with those around it, and a chunk begins where it is the smallest,
+so the same passage is cut alike wherever it stands and however its lines
+run. Chunks that occur more than once propose repeats; the bytes decide, and
+every repeat is extended to the first word on either side that differs. A
+passage stays at its first place only.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from nestcurate.llm.spans import running_totals
 from nestcurate.sources.tables import shared_dir
 
-#: Lines of at least this many characters are split into sentences, and are chunked on their own.
-LONG_LINE = 160
-#: One in this many places between lines is a boundary.
-BOUNDARY = 3
-#: Shorter chunks repeat by chance and stay.
-LEAST_CHARS = 80
+#: Characters of scripts that put no blanks between words; each counts as a word.
+BARE = r"฀-໿က-႟ក-៿぀-ヿ㐀-鿿"
+#: A chunk begins at a word whose rolling hash is the smallest among this many on either side.
+NEIGHBOURS = 5
+#: Shorter passages repeat by chance and stay. Fifty words always have more bytes.
+LEAST_BYTES = 80
+#: Equal chunks side by side with fewer bytes are no sign of a longer passage.
+LEAST_SIGN = 30
+#: A repeat is extended by at most this many bytes on either side of its chunks.
+REACH = 400
+#: Texts are told apart by this many bits of their key before any text moves: 4 million small numbers at most.
+SIEVE_BITS = 22
 
 
 def with_chunks(docs: DataFrame, text: str) -> DataFrame:
-    """``docs`` with ``chunks``: structs of text, hash and number of lines, which joined together are the text."""
-    lines = F.filter(F.split(F.coalesce(F.col(text), F.lit("")), r"(?<=\n)"), lambda line: line != "")
-
-    def units(line: Column) -> Column:
-        return F.when(F.length(line) >= LONG_LINE, F.split(line, r"(?<=[.!?]\x20)")).otherwise(F.array(line))
-
-    def described(unit: Column, i: Column, parts: Column) -> Column:
-        several = F.size(parts) > 1
-        return F.struct(unit.alias("text"), F.xxhash64(unit).alias("hash"),
-                        (several & (i == 0)).alias("opens"), (several & (i == F.size(parts) - 1)).alias("closes"))
-
-    parts = docs.withColumn("__parts", F.transform(lines, units))
-    flat = parts.withColumn("__units", F.flatten(F.transform(
-        "__parts", lambda part: F.transform(part, lambda unit, i: described(unit, i, part)))))
+    """``docs`` with ``chunks``: structs of start, end (in bytes) and hash, which together cover the text."""
+    words = docs.withColumn("__words", F.regexp_extract_all(
+        F.coalesce(F.col(text), F.lit("")), F.lit(rf"[^\s{BARE}]++\s*+|[{BARE}]\s*+|\s++"), F.lit(0)))
+    rolled = words.withColumn("__rolled", F.transform(
+        "__words", lambda word, i: F.xxhash64(word, F.get("__words", i - 1))))
 
     def begins(i: Column) -> Column:
-        before, here = F.get("__units", i - 1), F.get("__units", i)
-        rolled = F.pmod(F.xxhash64(before["hash"], here["hash"]), F.lit(BOUNDARY)) == 0
-        return (i == 0) | before["closes"] | here["opens"] | rolled
-
-    count = F.size("__units")
-    cut = flat.withColumn("__cuts", F.when(count > 0, F.filter(F.sequence(F.lit(0), count - 1), begins)).otherwise(
+        # The first of equal hashes counts, so that a word said over and over is one chunk.
+        around = F.slice("__rolled", F.greatest(i - NEIGHBOURS, F.lit(0)) + 1, F.least(i, F.lit(NEIGHBOURS)) + NEIGHBOURS + 1)
+        smallest = F.exists(F.array(around), lambda near: F.array_position(near, F.array_min(near)) == F.least(i, F.lit(NEIGHBOURS)) + 1)
+        # The smallest of eleven is nearly always negative; the cheap test spares the others.
+        return (i == 0) | ((F.get("__rolled", i) < 0) & smallest)
+
+    count = F.size("__words")
+    cut = rolled.withColumn("__cuts", F.when(count > 0, F.filter(F.sequence(F.lit(0), count - 1), begins)).otherwise(
         F.array().cast("array<int>")))
 
     def chunk(start: Column, i: Column) -> Column:
         end = F.coalesce(F.get("__cuts", i + 1), count)
-        return F.struct(F.array_join(F.transform(F.slice("__units", start + 1, end - start), lambda u: u["text"]), "").alias("text"),
-                        (end - start).alias("lines"))
+        return F.array_join(F.slice("__words", start + 1, end - start), "")
+
+    parts = cut.withColumn("__parts", F.transform("__cuts", chunk))
+    ended = parts.withColumn("__ends", running_totals(F.transform("__parts", F.octet_length)))
+    return ended.withColumn("chunks", F.zip_with("__parts", "__ends", lambda part, end: F.struct(
+        (end - F.octet_length(part)).alias("start"), end.alias("end"), F.xxhash64(part).alias("hash")))).drop(
+        "__words", "__rolled", "__cuts", "__parts", "__ends")
+
+
+def _common(ours: Column, theirs: Column, whole: Column, backwards: bool) -> Column:
+    """Bytes of the words that two pieces of equal length share from their near end; the far word counts if ``whole``."""
+
+    def words(piece: Column) -> Column:
+        found = F.regexp_extract_all(piece.cast("string"), F.lit(rf"[^\s{BARE}]++|[{BARE}]|\s"), F.lit(0))
+        return F.reverse(found) if backwards else found
+
+    def shared(own: Column) -> Column:
+        equal = F.zip_with(own, words(theirs), lambda a, b: a.eqNullSafe(b))
+        differs = F.array_position(equal, F.lit(False)).cast("int")
+        far = F.size(own) - (~(whole | F.element_at(own, -1).rlike(rf"^[\s{BARE}]$"))).cast("int")
+        n = F.when(differs > 0, F.least(differs - 1, far)).otherwise(far)
+        return F.aggregate(F.slice(own, F.lit(1), n), F.lit(0), lambda total, word: total + F.octet_length(word))
+
+    return F.when(F.length(ours) > 0, F.get(F.transform(F.array(words(ours)), shared), F.lit(0))).otherwise(0)
+
+
+def _repeat(body: Column, m: Column) -> Column:
+    """The place in ``body`` of a proposed repeat, extended as far as it goes; empty if the bytes differ."""
+    size, at = m["end"] - m["start"], F.least(m["from"], F.lit(REACH))
+    after = m["end"], at + size
+    left = F.least(m["start"], at)
+    right = F.least(F.length(body) - after[0], F.length(m["original"]) - after[1])
+
+    def piece(of: Column, start: Column, length: Column) -> Column:
+        return F.substring(of, start + 1, length)
+
+    def blank(at: Column) -> Column:
+        return piece(body, at, F.lit(1)).isin(*[bytearray(c) for c in (b" ", b"\n", b"\t", b"\r")])
 
-    return cut.withColumn("chunks", F.transform("__cuts", chunk)).drop("__parts", "__units", "__cuts")
+    before = _common(piece(body, m["start"] - left, left), piece(m["original"], at - left, left),
+                     (left == m["start"]) | blank(m["start"] - left - 1), True)
+    behind = _common(piece(body, after[0], right), piece(m["original"], after[1], right),
+                     (after[0] + right == F.length(body)) | blank(after[0] + right), False)
+    same = piece(body, m["start"], size) == piece(m["original"], at, size)
+    return F.struct(F.when(same, m["start"] - before).otherwise(0).alias("start"), F.when(same, m["end"] + behind).otherwise(0).alias("end"))
 
 
 def dedupe_chunks(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
-    """``docs`` without repeated passages: ``text`` is shortened, and ``n_removed`` counts the chunks taken out.
+    """``docs`` without repeated passages: ``text`` is shortened, and ``n_removed`` counts the passages taken out.
 
-    Of equal chunks of two lines or more and ``LEAST_CHARS`` characters, the
-    one in the document with the smallest hash of id and text stays, at its
-    first place there. Documents equal in id and text are one document and
-    are treated alike. Null texts stay null; all rows are kept.
+    Of equal passages of ``LEAST_BYTES`` or more, the one in the document
+    with the smallest hash of id and text stays, at its first place there.
+    Documents equal in id and text are one document and are treated alike.
+    Null texts stay null; all rows are kept.
     """
     shared_dir(docs.sparkSession)
-    key = ["key", "check"]
+    key, source = ["key", "check"], ["from_key", "from_check"]
     columns = [c for c in docs.columns if c != "n_removed"]
     rows = docs.select(F.struct(*columns).alias("doc"),
                        F.xxhash64(doc_id, text).alias("key"), F.xxhash64(text, doc_id).alias("check"))
     texts = rows.select(F.col("doc")[text].alias("text"), *key)
     # An outer generator: for an inner one, Spark would first cut every text only to see whether it has chunks.
-    places = with_chunks(texts, "text").select(*key, F.posexplode_outer("chunks").alias("at", "chunk")).where(
-        (F.col("chunk.lines") > 1) & (F.length("chunk.text") >= LEAST_CHARS)).select(
-        *key, "at", F.xxhash64("chunk.text").alias("hash")).distinct().checkpoint()
-
-    first = places.groupBy("hash").agg(F.min(F.struct(*key, "at")).alias("first"), F.count("*").alias("n")).where("n > 1")
-    repeated = first.select("hash", "first").checkpoint()
-    # The text of every repeated chunk, from the document where it stays.
-    givers = repeated.groupBy("first.key", "first.check").agg(F.collect_list(F.struct("first.at", "hash")).alias("given"))
-    originals = with_chunks(texts.join(givers, key).dropDuplicates(key), "text").select(
-        F.explode("given").alias("one"), "chunks").select("one.hash", F.get("chunks", F.col("one.at"))["text"].alias("original"))
-    copies = places.join(repeated, "hash").where(F.struct(*key, "at") != F.col("first")).select(*key, "at", "hash").join(
-        originals, "hash").groupBy(*key).agg(F.map_from_entries(F.collect_list(F.struct("at", "original"))).alias("copies"))
-
-    # Only texts with copies are cut again; one join brings both kinds together.
-    marked = rows.join(copies, key, "left").withColumn("text", F.when(F.col("copies").isNotNull(), F.col("doc")[text]))
-    kept = F.filter("chunks", lambda chunk, i: ~chunk["text"].eqNullSafe(F.try_element_at("copies", i)))
-    shortened = with_chunks(marked, "text").withColumn("kept", kept)
-    left = F.when(F.col("copies").isNull(), F.col("doc")[text]).otherwise(
-        F.array_join(F.transform("kept", lambda c: c["text"]), ""))
+    places = with_chunks(texts, "text").select(*key, F.explode_outer("chunks").alias("chunk")).where(
+        "chunk IS NOT NULL").select(*key, "chunk.*")
+    here = F.struct(*key, "start")
+    copies = places.withColumn("first", F.min(here).over(Window.partitionBy("hash"))).where(here != F.col("first"))
+
+    # Chunks side by side in both documents are one repeat.
+    aligned = copies.groupBy(*key, F.col("first.key").alias("from_key"), F.col("first.check").alias("from_check"),
+                             (F.col("start") - F.col("first.start")).alias("shift")).agg(
+        F.sort_array(F.collect_set(F.struct("start", "end"))).alias("parts"))
+    opening = F.filter("parts", lambda p, i: ~F.get("parts", i - 1)["end"].eqNullSafe(p["start"]))
+    closing = F.filter("parts", lambda p, i: ~F.get("parts", i + 1)["start"].eqNullSafe(p["end"]))
+    repeats = aligned.select(*key, *source, "shift", F.explode(F.zip_with(
+        opening, closing, lambda a, b: F.struct(a["start"].alias("start"), b["end"].alias("end")))).alias("run")).select(
+        *key, *source, "run.*", (F.col("run.start") - F.col("shift")).alias("from"),
+        (F.col("run.end") - F.col("shift")).alias("to")).where(F.col("end") - F.col("start") >= LEAST_SIGN).checkpoint()
+
+    # The text of every repeat with what surrounds it, from the document where it stays.
+    givers = repeats.groupBy(*source).agg(F.collect_set(F.struct("from", "to")).alias("given")).withColumnsRenamed(
+        dict(zip(source, key)))
+    sieve = F.shiftrightunsigned("key", 64 - SIEVE_BITS).alias("sieve")
+    likely = texts.select("*", sieve).join(F.broadcast(givers.select(sieve).distinct()), "sieve", "left_semi").drop("sieve")
+    begin = F.greatest(F.col("one.from") - REACH, F.lit(0))
+    originals = likely.join(givers, key).dropDuplicates(key).select(
+        *[F.col(k).alias(s) for k, s in zip(key, source)], F.col("text").cast("binary").alias("body"),
+        F.explode("given").alias("one")).select(
+        *source, "one.*", F.substring("body", begin + 1, F.col("one.to") + REACH - begin).alias("original"))
+    proposed = repeats.join(originals, [*source, "from", "to"]).groupBy(*key).agg(
+        F.collect_list(F.struct("start", "end", "from", "original")).alias("proposed"))
+
+    # One join brings texts and repeats together.
+    marked = rows.join(proposed, key, "left").withColumn("body", F.when(
+        F.col("proposed").isNotNull(), F.col("doc")[text].cast("binary")))
+    found = marked.withColumn("found", F.array_sort(F.filter(
+        F.transform("proposed", lambda m: _repeat(F.col("body"), m)), lambda r: r["end"] - r["start"] >= LEAST_BYTES)))
+
+    def step(seen: Column, r: Column) -> Column:
+        apart = (r["start"] > seen["at"]) | (seen["n"] == 0)
+        gap = F.substring("body", seen["at"] + 1, r["start"] - seen["at"]).cast("string")
+        return F.struct(F.greatest(seen["at"], r["end"]).alias("at"), (seen["n"] + apart.cast("int")).alias("n"),
+                        F.when(r["start"] > seen["at"], F.concat(seen["left"], gap)).otherwise(seen["left"]).alias("left"))
+
+    none = F.struct(F.lit(0).alias("at"), F.lit(0).alias("n"), F.lit("").alias("left"))
+    shortened = found.withColumn("rest", F.when(F.size("found") > 0, F.aggregate("found", none, step)))
+    left = F.when(F.col("rest").isNull(), F.col("doc")[text]).otherwise(F.concat(
+        "rest.left", F.substring("body", F.col("rest.at") + 1, F.length("body")).cast("string")))
     return shortened.select(
         *[left.alias(c) if c == text else F.col("doc")[c].alias(c) for c in columns],
-        F.when(F.col("copies").isNull(), 0).otherwise(F.size("chunks") - F.size("kept")).alias("n_removed"))
+        F.coalesce("rest.n", F.lit(0)).alias("n_removed"))

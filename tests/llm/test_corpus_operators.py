@@ -155,6 +155,24 @@ def test_repeated_passages_stay_once(spark):
     assert left[3] == "" and left[4] is None and left[6] == "one"
 
 
+def test_repeated_passages_go_however_their_lines_run(spark):
+    def lines(seed, n, each):  # made-up text without sentence ends
+        return "\n".join(sentence(seed * 100 + i, each)[:-1] for i in range(n))
+
+    rng = random.Random(3)
+    kanji = ["".join(chr(rng.randint(0x4E00, 0x9FA0)) for _ in range(60)) for _ in range(5)]
+    passages = [lines(1000 + i, (1, 3, 5)[i % 3], 60 // (1, 3, 5)[i % 3]) for i in range(36)] + kanji
+    texts = [f"{sentence(2 * i + j, 12)}\n{p}\n{sentence(5000 + 2 * i + j, 12)}" for i, p in enumerate(passages) for j in (0, 1)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    left = {r["doc_id"]: r["text"] for r in line_chunks.dedupe_chunks(docs, "doc_id", "text").collect()}
+    for i, p in enumerate(passages):
+        pair = [left[2 * i], left[2 * i + 1]]
+        assert sum(p in t for t in pair) == 1
+        short = min(pair, key=len)
+        assert not any(w in short for w in (p[:20], p[-20:], p[len(p) // 2:][:20]))
+        assert all(sentence(k + 2 * i + j, 12)[:-1] in pair[j] for j in (0, 1) for k in (0, 5000))
+
+
 @pytest.mark.parametrize("html, text", [
     (None, ""), ("", ""), ("<p", ""),
     ("<nav><a href=x>Menu</a></nav><article><h1>A&amp;B</h1><p>One\n two<br>three<p>Four <b>five</b>.</article><footer>End</footer>",
