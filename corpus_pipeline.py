@@ -29,8 +29,8 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """A sample whose sources, languages and topics have their target shares of the tokens."""
-    return mixing.mix_corpus(docs, queries.MIX_EXPONENT, queries.MIX_KEEP).where("selected").select("doc.*")
+    """A mix whose sources, languages and topics have their target shares of the tokens."""
+    return mixing.in_mix(mixing.mix_corpus(docs, queries.MIX_EXPONENT, queries.MIX_KEEP))
 
 
 def shard(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -3,8 +3,8 @@
 Tokens are counted per cell of source, language and topic. The table is
 raked: its weights are scaled to the target shares of one dimension after
 the other until all marginals agree. The ratio of raked to present tokens
-is a cell's calibration factor, and documents are sampled with
-probabilities in that proportion.
+is a cell's calibration factor, and documents are sampled, or repeated, in
+that proportion.
 """
 
 from __future__ import annotations
@@ -21,9 +21,8 @@ from pyspark.sql import functions as F
 
 from nestcurate.sources.tables import shared_dir
 
-#: Levels with a smaller share of all tokens are raked together as one stratum, so a dimension has 200 at most.
-SMALLEST_SHARE = 0.005
-REST = "(rest)"
+#: The level of documents without a value.
+NONE = "(none)"
 
 #: Topics are clusters of hashed word frequencies, fitted on this many documents and given to all.
 TOPICS = 8
@@ -77,80 +76,106 @@ def topic_and_tokens(docs: DataFrame, text: str) -> Column:
     return assign(F.col(text))
 
 
-def tempered(shares: pd.Series, exponent: float) -> pd.Series:
-    """Shares raised to ``exponent`` and scaled to one: below 1 it lifts small levels and damps large ones."""
-    raised = shares ** exponent
-    return raised / raised.sum()
+def target_shares(cells: DataFrame, dimension: str, exponent: float, wanted: dict[str, float] | None = None) -> DataFrame:
+    """The ``target`` share of every level of a dimension, summing to one.
 
-
-def rake(cells: pd.DataFrame, targets: dict[str, pd.Series], most: float, tolerance: float = 1e-9, rounds: int = 1000) -> pd.Series:
+    Shares of the corpus are raised to ``exponent``: below 1 it lifts small
+    levels and damps large ones. Levels in ``wanted`` get the share given
+    there, and the others divide what is left.
+    """
+    levels = cells.groupBy(dimension).agg(F.sum("share").alias("share"))
+    named = F.lit(None).cast("double")
+    for level, weight in (wanted or {}).items():
+        named = F.when(F.col(dimension) == level, float(weight)).otherwise(named)
+    raised = levels.select(dimension, named.alias("named"), F.pow("share", F.lit(exponent)).alias("raised"))
+    sums = raised.agg(F.sum("named"), F.sum(F.when(F.col("named").isNull(), F.col("raised")))).first()
+    given, others = sums[0] or 0.0, sums[1] or 0.0
+    left = max(1 - given, 0.0) if others else 0.0
+    return raised.select(dimension, (F.coalesce("named", F.col("raised") * (left / (others or 1.0))) / ((given + left) or 1.0)).alias("target"))
+
+
+def rake(share: np.ndarray, levels: list[np.ndarray], targets: list[np.ndarray], tolerance: float = 1e-9, rounds: int = 1000) -> np.ndarray:
     """The factor of each cell that brings every dimension's token shares to its target.
 
-    No factor exceeds ``most``. Ends when a round changes no factor by more
-    than ``tolerance``, or after ``rounds``: targets that the bound or each
-    other rule out are then met as nearly as found.
+    ``levels`` and ``targets`` give, for each dimension, every cell's level
+    and that level's target. Ends when a round changes no factor by more than
+    ``tolerance``, or after ``rounds``: targets that rule each other out are
+    then met as nearly as found.
     """
-    share = cells["tokens"] / cells["tokens"].sum()
-    factor = pd.Series(1.0, index=cells.index)
+    numbered = [np.unique(level, return_inverse=True)[1] for level in levels]
+    factor = np.ones(len(share))
     for _ in range(rounds):
         before = factor
-        for dimension, target in targets.items():
-            present = (factor * share).groupby(cells[dimension]).sum()
-            factor = factor * cells[dimension].map(target / present)
-        factor = factor.clip(upper=most)
-        if (factor / before - 1).abs().max() <= tolerance:
+        for level, target in zip(numbered, targets):
+            present = np.bincount(level, weights=factor * share)[level]
+            factor = factor * np.divide(target, present, out=np.zeros(len(share)), where=present > 0)
+        if np.abs(factor - before).max() <= tolerance * before.max():
             break
     return factor
 
 
+def cell_factors(cells: DataFrame, targets: dict[str, DataFrame]) -> DataFrame:
+    """The levels of every cell and its ``factor``.
+
+    One task fits all cells, as numbers only: 56 bytes for a cell of three dimensions.
+    """
+    dimensions = list(targets)
+    numbers = cells
+    for i, d in enumerate(dimensions):
+        numbers = numbers.join(targets[d].withColumnRenamed("target", f"target{i}"), d)
+    codes = [F.xxhash64(d).alias(f"level{i}") for i, d in enumerate(dimensions)]
+    names = [f"level{i}" for i in range(len(dimensions))]
+
+    def fit(table: pd.DataFrame) -> pd.DataFrame:
+        factor = rake(table["share"].to_numpy(), [table[n].to_numpy() for n in names],
+                      [table[f"target{i}"].to_numpy() for i in range(len(names))])
+        return table[names].assign(factor=factor)
+
+    fitted = numbers.select(*codes, "share", *[f"target{i}" for i in range(len(names))]).groupBy().applyInPandas(
+        fit, ", ".join([*(f"{n} long" for n in names), "factor double"]))
+    return cells.select(*dimensions, *codes).join(fitted, names).select(*dimensions, "factor")
+
+
 def mix(docs: DataFrame, dimensions: dict[str, Column], tokens: Column, exponent: float, keep: float, seed: int = 0,
-        identity: tuple[str, ...] = ("doc_id", "text")) -> DataFrame:
-    """Every row of ``docs`` with its calibrated ``probability`` and whether it is ``selected``.
-
-    ``dimensions`` name the columns to rake; targets are the corpus's own
-    shares tempered by ``exponent``. Levels under ``SMALLEST_SHARE``, and
-    nulls, form one stratum. About ``keep`` of all tokens are selected, each
-    cell with ``keep`` times its factor as the probability; factors are bounded
-    by ``1 / keep``, so that no document is needed twice. Selection depends on a hash of ``identity`` and the
-    seed: repeated rows go or stay together. Documents without tokens weigh
-    nothing and stay. The result has ``doc`` (the row), ``tokens``, the
-    dimensions, ``factor``, ``probability`` and ``selected``.
+        identity: tuple[str, ...] = ("doc_id", "text"), targets: dict[str, dict[str, float]] | None = None) -> DataFrame:
+    """Every row of ``docs`` with its calibration ``factor`` and how many ``copies`` of it the mix holds.
+
+    ``dimensions`` name the columns to rake; the targets of their levels are
+    the corpus's own shares tempered by ``exponent``, or the shares that
+    ``targets`` gives by dimension and level. Nulls are a level of their own.
+    The mix has about ``keep`` times the tokens of the corpus: a document is
+    expected ``keep`` times its factor times, so one of a rare level may be
+    repeated. The draw depends on a hash of ``identity`` and the seed: equal
+    rows are treated alike. Documents without tokens weigh nothing and stay.
+    The result has ``doc`` (the row), ``tokens``, the dimensions, ``factor``,
+    ``probability`` (of being in the mix at all), ``selected`` and ``copies``.
     """
     shared_dir(docs.sparkSession)
     rows = docs.select(F.struct("*").alias("doc"), tokens.alias("tokens"),
-                       *[F.coalesce(c.cast("string"), F.lit(REST)).alias(d) for d, c in dimensions.items()])
+                       *[F.coalesce(c.cast("string"), F.lit(NONE)).alias(d) for d, c in dimensions.items()])
     counted = rows.groupBy(*dimensions).agg(F.sum("tokens").alias("tokens")).where("tokens > 0").checkpoint()
-    total = counted.agg(F.sum("tokens")).first()[0] or 0
-    levels = {}
-    for d in dimensions:
-        large = counted.groupBy(d).agg(F.sum("tokens").alias("n")).where(F.col("n") >= SMALLEST_SHARE * total)
-        levels[d] = [r[0] for r in large.collect()]  # at most 1 / SMALLEST_SHARE
-
-    def stratum(d: str) -> Column:
-        return F.when(F.col(d).isin(levels[d]), F.col(d)).otherwise(F.lit(REST)).alias(d)
-
-    cells = counted.select(*[stratum(d) for d in dimensions], "tokens").groupBy(*dimensions).agg(
-        F.sum("tokens").alias("tokens")).toPandas().sort_values(list(dimensions), ignore_index=True)
-    if len(cells):
-        shares = cells["tokens"] / cells["tokens"].sum()
-        cells["factor"] = rake(cells, {d: tempered(shares.groupby(cells[d]).sum(), exponent) for d in dimensions}, 1 / keep)
-        cells["probability"] = cells["factor"] * keep
-    else:
-        cells["factor"] = cells["probability"] = pd.Series(dtype="float64")
-    schema = ", ".join([*(f"`cell_{d}` string" for d in dimensions), "factor double", "probability double"])
-    factors = docs.sparkSession.createDataFrame(
-        [tuple(r) for r in cells[[*dimensions, "factor", "probability"]].itertuples(index=False)], schema)
+    total = counted.agg(F.sum("tokens")).first()[0] or 1
+    cells = counted.select(*dimensions, (F.col("tokens") / total).alias("share"))
+    wanted = {d: target_shares(cells, d, exponent, (targets or {}).get(d)).checkpoint() for d in dimensions}
+    factors = cell_factors(cells, wanted).checkpoint()
     draw = F.pmod(F.xxhash64(*[F.col("doc")[c] for c in identity], F.lit(seed)), F.lit(1 << 53)) / float(1 << 53)
-    same = [stratum(d) == F.col(f"cell_{d}") for d in dimensions]
-    return rows.join(F.broadcast(factors), same, "left").select(
-        "doc", "tokens", *dimensions, F.coalesce("factor", F.lit(1.0)).alias("factor"),
-        F.coalesce("probability", F.lit(1.0)).alias("probability"),
-    ).withColumn("selected", draw < F.col("probability"))
+    expected = F.when(F.col("tokens") > 0, F.col("factor") * keep).otherwise(1.0)
+    return rows.join(factors, list(dimensions), "left").select(
+        "doc", "tokens", *dimensions, F.coalesce("factor", F.lit(1.0)).alias("factor"), F.coalesce(expected, F.lit(1.0)).alias("expected"),
+    ).select("doc", "tokens", *dimensions, "factor", F.least("expected", F.lit(1.0)).alias("probability"),
+             (F.floor("expected") + (draw < F.col("expected") - F.floor("expected")).cast("int")).cast("int").alias("copies"),
+             ).withColumn("selected", F.col("copies") > 0)
+
+
+def in_mix(mixed: DataFrame) -> DataFrame:
+    """The documents of a ``mix``, each as often as it is in there."""
+    return mixed.where("selected").select("doc", F.explode(F.sequence(F.lit(1), "copies"))).select("doc.*")
 
 
-def mix_corpus(docs: DataFrame, exponent: float, keep: float, seed: int = 0) -> DataFrame:
+def mix_corpus(docs: DataFrame, exponent: float, keep: float, seed: int = 0,
+               targets: dict[str, dict[str, float]] | None = None) -> DataFrame:
     """``mix`` over source, language and topic of documents with the columns doc_id, text, source and lang."""
     marked = docs.select("*", topic_and_tokens(docs, "text").alias("__profile"))
     mixed = mix(marked, {"source": F.col("source"), "lang": F.col("lang"), "topic": F.col("__profile.topic")},
-                F.col("__profile.tokens"), exponent, keep, seed)
+                F.col("__profile.tokens"), exponent, keep, seed, targets=targets)
     return mixed.withColumn("doc", F.struct(*[F.col("doc")[c].alias(c) for c in docs.columns]))

@@ -26,7 +26,7 @@ SHINGLE_WORDS = 4
 FINGERPRINT_BITS = 4
 #: Below 1, large sources, languages and topics give way to small ones.
 MIX_EXPONENT = 0.7
-#: Share of all tokens that the mix selects.
+#: Tokens of the mix as a share of all tokens.
 MIX_KEEP = 0.7
 
 
@@ -87,9 +87,9 @@ def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def calibrated_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every document's cell, calibration factor and sampling probability, and whether it is in the mix."""
+    """Every document's cell, calibration factor and sampling probability, and how often it is in the mix."""
     mixed = mixing.mix_corpus(load(spark, tables_dir, "documents"), MIX_EXPONENT, MIX_KEEP)
-    return mixed.select("doc.doc_id", "source", "lang", "topic", "tokens", "factor", "probability", "selected")
+    return mixed.select("doc.doc_id", "source", "lang", "topic", "tokens", "factor", "probability", "selected", "copies")
 
 
 def secret_scan(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -143,6 +143,26 @@ def test_mix_has_its_target_shares(spark):
     assert mixing.mix_corpus(documents(spark, ODD), 0.7, 0.7).count() == 10
 
 
+def test_mix_rakes_small_levels_and_lifts_them_fully(spark):
+    # One source holds a third, 200 others the rest; one language holds nine tenths, ten others a hundredth each.
+    rng = random.Random(4)
+    rows = [(i, f"t{i}", "hot" if rng.random() < 1 / 3 else f"s{rng.randrange(200)}",
+             "en" if rng.random() < 0.9 else f"l{rng.randrange(10)}") for i in range(30_000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, lang string")
+    dimensions = {"source": F.col("source"), "lang": F.col("lang")}
+    out = mixing.mix(docs, dimensions, F.lit(10), 0.7, 0.7).toPandas()
+    for d in dimensions:
+        present = out[d].value_counts(normalize=True)
+        target = present ** 0.7 / (present ** 0.7).sum()
+        raked = out.groupby(d)["factor"].sum() / out["factor"].sum()
+        assert (raked / target - 1).abs().max() < 0.01
+        mixed = out.groupby(d)["copies"].sum() / out["copies"].sum()
+        assert (mixed - target).abs().max() < 0.02
+    given = mixing.mix(docs, dimensions, F.lit(10), 0.7, 0.7, targets={"lang": {"en": 0.5}})
+    picked = mixing.in_mix(given)
+    assert abs(picked.where("lang = 'en'").count() / picked.count() - 0.5) < 0.02
+
+
 def test_repeated_passages_stay_once(spark):
     passage = " ".join(sentence(100 + i, 8) for i in range(9))
     texts = [f"{sentence(i, 9)}\n{passage}\n{sentence(50 + i, 9)}" for i in range(3)]
