@@ -24,9 +24,8 @@ from nestcurate.sources.tables import shared_dir
 #: The level of documents without a value.
 NONE = "(none)"
 
-#: Topics are clusters of hashed word frequencies, fitted on this many documents and given to all.
+#: Topics are clusters of hashed word frequencies.
 TOPICS = 8
-TOPIC_SAMPLE = 4_000
 TOPIC_DIMENSIONS = 64
 
 
@@ -39,20 +38,21 @@ def word_profile(text: str | None) -> np.ndarray:
 
 
 def topic_centres(docs: DataFrame, text: str, seed: int = 7) -> np.ndarray:
-    """K-means centres of the word profiles of a sample chosen by hash; empty if no text has words."""
+    """K-means centres of the word profiles of all distinct texts; empty if no text has words."""
 
-    @F.pandas_udf("array<double>")
+    @F.pandas_udf("array<float>")
     def profile(texts: pd.Series) -> pd.Series:
-        return pd.Series([word_profile(t)[:-1].tolist() for t in texts], dtype=object)
+        return pd.Series([word_profile(t)[:-1].astype(np.float32) for t in texts], dtype=object)
 
-    profiles = docs.select(F.col(text).alias("text")).where(F.length(F.trim("text")) > 0).orderBy(
-        F.xxhash64("text")).limit(TOPIC_SAMPLE).select(profile("text").alias("profile")).distinct().persist()
+    # Texts of equal profile count once, however often they are copied.
+    profiles = docs.select(F.col(text).alias("text")).where(F.length(F.trim("text")) > 0).select(
+        profile("text").alias("profile")).distinct().persist()
     try:
         few = [r[0] for r in profiles.limit(TOPICS + 1).collect()]
         if len(few) <= TOPICS:  # each is a topic of its own
             return np.array(sorted(few)).reshape(-1, TOPIC_DIMENSIONS)
-        sample = profiles.select(array_to_vector("profile").alias("features"))
-        return np.array(KMeans(k=TOPICS, seed=seed, maxIter=15).fit(sample).clusterCenters())
+        features = profiles.select(array_to_vector("profile").alias("features"))
+        return np.array(KMeans(k=TOPICS, seed=seed, maxIter=15).fit(features).clusterCenters())
     finally:
         profiles.unpersist()
 

@@ -163,6 +163,11 @@ def test_mix_rakes_small_levels_and_lifts_them_fully(spark):
     assert abs(picked.where("lang = 'en'").count() / picked.count() - 0.5) < 0.02
 
 
+def test_topics_do_not_depend_on_a_text_with_many_copies(spark):
+    docs = spark.createDataFrame([("word",)] * 5000 + [(f"{sentence(i, 20)}",) for i in range(200)], "text string")
+    assert len(np.unique(mixing.topic_centres(docs, "text"), axis=0)) == mixing.TOPICS
+
+
 def test_repeated_passages_stay_once(spark):
     passage = " ".join(sentence(100 + i, 8) for i in range(9))
     texts = [f"{sentence(i, 9)}\n{passage}\n{sentence(50 + i, 9)}" for i in range(3)]
