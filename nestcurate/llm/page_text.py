@@ -41,7 +41,7 @@ BOILERPLATE_NAMES = re.compile(
     r"toolbar|widget|complementary|contentinfo|search)(?:$|[\s_-])", re.IGNORECASE)
 
 #: Feature of elements that by tag or name surround an article. They are never content, whatever they hold.
-SURROUND, SURROUND_ODDS = "surround", -30.0
+SURROUND = "surround"
 #: Other features only lean to one side, so that no single one decides; article tags lean further.
 MOST_ODDS, ARTICLE_ODDS = 2.0, 6.0
 
@@ -167,7 +167,7 @@ def learn(pages: Iterator[str | None]) -> dict[str, float]:
                 moves[edge(tree, i), labels[tree.parents[i]], label] += 1
     odds = {f: log((seen[1][f] + 1) / nodes[1]) - log((seen[0][f] + 1) / nodes[0]) for f in seen[0] | seen[1]}
     model = {f: max(-MOST_ODDS, min(MOST_ODDS, x)) for f, x in odds.items()}
-    model |= {f"<{t}>": ARTICLE_ODDS for t in ARTICLE_TAGS} | {SURROUND: SURROUND_ODDS}
+    model |= {f"<{t}>": ARTICLE_ODDS for t in ARTICLE_TAGS}
     return model | {"loose 0": 0.5, "loose 1": 0.5} | {f"{k} {a}": moves[k, a, 1] / (moves[k, a, 0] + moves[k, a, 1]) for k in EDGES for a in (0, 1)}
 
 
@@ -175,7 +175,8 @@ def marginals(tree: Tree, model: dict[str, float]) -> list[float]:
     """The probability of content at every node, by one pass up the tree and one down."""
     n = len(tree.parents)
     likely = [exp(sum(model.get(f, 0.0) for f in fs)) for fs in tree.features]
-    own = [(1 / (1 + x), x / (1 + x)) for x in likely]
+    # No evidence from below, however much, may turn what surrounds an article into content.
+    own = [(1.0, 0.0) if SURROUND in fs else (1 / (1 + x), x / (1 + x)) for fs, x in zip(tree.features, likely)]
     pairs = {k: [(1 - model[f"{k} {a}"], model[f"{k} {a}"]) for a in (0, 1)] for k in [*EDGES, "loose"]}
     given = [pairs[edge(tree, i)] for i in range(n)]
     below, up = own[:], [(1.0, 1.0)] * n

@@ -207,3 +207,13 @@ def test_repeated_passages_go_however_their_lines_run(spark):
 ])
 def test_main_text(html, text):
     assert page_text.extract(html, page_text.learn(iter([]))) == text
+
+
+def test_many_long_comments_are_not_content():
+    def page(seed, comments):  # made-up pages
+        article = "".join(f"<p>{sentence(seed * 50 + i, 40)}</p>" for i in range(5))
+        said = "".join(f"<p>{sentence(seed * 50 + 10 + i, 40)}</p>" for i in range(comments))
+        return f"<body><nav><a href=x>Home</a></nav><article>{article}</article><div class='comments'>{said}</div></body>"
+
+    model = page_text.learn(iter([page(i, 1) for i in range(50)]))
+    assert page_text.extract(page(90, 30), model) == page_text.extract(page(90, 0), model) != ""
