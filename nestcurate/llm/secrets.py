@@ -2,9 +2,9 @@
 
 Fixed patterns find assignments, access keys and hexadecimal keys. Other
 opaque tokens are only candidates: over the whole corpus, the repositories
-and owners that hold each value are counted. A value that many owners share
-is a copied example; one that stays with its owner looks live and is
-reported as well.
+and owners that hold each value are counted. A value that many owners share,
+or that stands in many repositories of one owner, is a copied example; one
+that stays in its place looks live and is reported as well.
 """
 
 from __future__ import annotations
@@ -21,8 +21,9 @@ PATTERNS = {
     "hex": r"[0-9a-f]{24,}+",
     "opaque": r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{20,}+",
 }
-#: A value with more owners than this is a copied example.
+#: A value with more owners or in more repositories than this is a copied example.
 LIVE_OWNERS = 2
+LIVE_REPOSITORIES = 10
 #: The part of an assignment before its value.
 _NAME = r"""^(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?"""
 
@@ -35,10 +36,11 @@ def find_secrets(docs: DataFrame, text: str, repository: Column, owner: Column)
     """One row per row of ``docs``: ``doc`` (the row without its text), assign, access, hex, live and copied.
 
     Each of the five is an array of spans with start, end and the value's
-    hash. ``live`` holds further tokens that mix letters and digits, overlap
-    none of the fixed patterns and have at most ``LIVE_OWNERS`` owners;
-    ``copied`` lists all values of any kind with more owners. Null owners or
-    repositories are not counted. Null texts have no secrets.
+    hash; those of ``live`` and ``copied`` also have its numbers of owners and
+    repositories. ``live`` holds further tokens that mix letters and digits,
+    overlap none of the fixed patterns and have at most ``LIVE_OWNERS`` owners
+    and ``LIVE_REPOSITORIES`` repositories; ``copied`` lists all values of any
+    kind with more of either. Null owners or repositories are not counted. Null texts have no secrets.
     """
     shared_dir(docs.sparkSession)
     kept = [F.col(c) for c in docs.columns if c != text]
@@ -64,13 +66,22 @@ def find_secrets(docs: DataFrame, text: str, repository: Column, owner: Column)
     spread = values.groupBy("value", "owner", "repository").agg(F.lit(1).alias("one")).groupBy("value", "owner").agg(
         F.count("repository").alias("repositories")).groupBy("value").agg(
         F.count("owner").alias("owners"), F.sum("repositories").alias("repositories"))
-    copied = values.select("row", "value").join(spread.where(F.col("owners") > LIVE_OWNERS), "value").groupBy("row").agg(
-        F.collect_set("value").alias("shared"))
-    judged = rows.join(copied, "row", "left").withColumn("shared", F.coalesce("shared", F.array().cast("array<bigint>")))
-    return judged.select(
+    counts = values.select("row", "value").join(spread, "value").groupBy("row").agg(F.map_from_entries(F.collect_list(
+        F.struct("value", F.struct("owners", "repositories")))).alias("counts"))
+
+    def counted(spans: Column) -> Column:
+        return F.transform(spans, lambda s: F.struct(
+            s["start"].alias("start"), s["end"].alias("end"), s["value"].alias("value"),
+            F.try_element_at("counts", s["value"])["owners"].alias("owners"),
+            F.try_element_at("counts", s["value"])["repositories"].alias("repositories")))
+
+    def shared(s: Column) -> Column:
+        return (s["owners"] > LIVE_OWNERS) | (s["repositories"] > LIVE_REPOSITORIES)
+
+    return rows.join(counts, "row", "left").select(
         "doc", "assign", "access", "hex",
-        F.filter("opaque", lambda s: ~F.array_contains("shared", s["value"])).alias("live"),
-        F.filter(F.concat("assign", "access", "hex", "opaque"), lambda s: F.array_contains("shared", s["value"])).alias("copied"))
+        F.filter(counted(F.col("opaque")), lambda s: ~shared(s)).alias("live"),
+        F.filter(counted(F.concat("assign", "access", "hex", "opaque")), shared).alias("copied"))
 
 
 def secret_report(found: DataFrame) -> DataFrame:
@@ -80,4 +91,5 @@ def secret_report(found: DataFrame) -> DataFrame:
         "doc", *[F.size(c).cast("long").alias(f"n_{k}") for k, c in fixed.items()],
         F.sha2(written(labelled(fixed)).cast("binary"), 256).alias("base_sha256"),
         written(labelled({**fixed, "live": F.col("live")})).alias("spans"),
-        F.size("live").cast("long").alias("n_live"), F.size("copied").cast("long").alias("n_copied"))
+        F.size("live").cast("long").alias("n_live"), F.size("copied").cast("long").alias("n_copied"),
+        F.transform(F.concat("live", "copied"), lambda s: s.dropFields("value")).alias("spread"))

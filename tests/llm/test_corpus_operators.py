@@ -51,6 +51,14 @@ def test_a_widely_shared_value_counts_as_copied(spark):
     assert [(r["n_live"], r["n_copied"]) for r in rows] == [(0, 1)] * 4
 
 
+def test_a_value_in_many_repositories_of_one_owner_counts_as_copied(spark):
+    texts = ["see " + "Ab3" * 10] * 20 + ["see " + "Cd4" * 10]  # made up
+    docs = spark.createDataFrame([(i, t, "owner") for i, t in enumerate(texts)], "doc_id long, text string, source string")
+    rows = secrets.secret_report(secrets.find_secrets(docs, "text", F.col("doc_id"), F.col("source"))).orderBy("doc.doc_id").collect()
+    assert [(r["n_live"], r["n_copied"]) for r in rows] == [(0, 1)] * 20 + [(1, 0)]
+    assert [(r["spread"][0]["owners"], r["spread"][0]["repositories"]) for r in rows] == [(1, 20)] * 20 + [(1, 1)]
+
+
 def test_personal_data_is_found_where_a_regular_expression_search_finds_it(spark):
     # Made-up addresses and numbers.
     texts = [*ODD, "é a.b@c.de_f@g.org x@y", "1.2.3.4.5.6.7.8 300.1.1.1 007.0.0.1", "4111 1111 1111 1111, 4111-1111-1111-1112",
