@@ -1,11 +1,11 @@
-"""Sharding by histogram sort: splitters are found by counting, then rows move once.
+"""Sharding by histogram sort: splitters are found by counting, then rows move to their shards.
 
 A sort key spreads the documents. The wanted splitters are the keys below
 which exactly 1/n, 2/n, ... of all bytes lie. Every round counts the bytes
 between evenly spaced candidate boundaries, keeps for each splitter the gap
 that holds its target, and probes only inside that gap next time. Once all
-splitters are within tolerance each row knows its shard, and a single
-exchange brings shards together.
+splitters are within tolerance each row knows its shard. Rows are numbered in
+slices of the key range, and a last exchange brings each shard together.
 """
 
 from __future__ import annotations
@@ -88,7 +88,8 @@ def histogram_shards(docs: DataFrame, key: Column, size: Column, shards: int) ->
 
     Shards hold nearly equal sums of ``size``: each splitter is off by half
     a row at most. ``key`` comes from ``sort_key``; rows of one key stay in
-    one shard. Null sizes count as 0, columns of ``docs`` named ``shard`` or
+    one shard. Each shard is one partition in the order of its slots, so it is
+    written as files of its own. Null sizes count as 0, columns of ``docs`` named ``shard`` or
     ``slot`` are replaced, and an empty table stays empty.
     """
     shared_dir(docs.sparkSession)
@@ -110,4 +111,6 @@ def histogram_shards(docs: DataFrame, key: Column, size: Column, shards: int) ->
         placed.withColumn("at", F.row_number().over(in_slice))
         .join(F.broadcast(starts), ["shard", "slice"])  # at most 2**SLICE_BITS + shards rows
         .select(*kept, "shard", (F.col("start") + F.col("at") - 1).alias("slot"))
+        .repartitionById(shards, F.col("shard"))
+        .sortWithinPartitions("slot")
     )

@@ -83,6 +83,9 @@ def test_shards_have_equal_bytes_and_gapless_slots(spark):
     sizes = rows.groupby("shard")["size"].sum()
     assert len(sizes) == 5 and sizes.max() - sizes.min() <= 2 * rows["size"].max()
     assert all(sorted(g["slot"]) == list(range(len(g))) for _, g in rows.groupby("shard"))
+    parts = out.select("shard", "slot", F.spark_partition_id().alias("part")).collect()
+    assert len({(r["shard"], r["part"]) for r in parts}) == len({r["part"] for r in parts}) == 5
+    assert all([r["slot"] for r in parts if r["shard"] == k] == list(range(sum(r["shard"] == k for r in parts))) for k in range(5))
     assert sharding.histogram_shards(docs.limit(0), F.lit(1).cast("long"), F.lit(1), 5).count() == 0
 
 
