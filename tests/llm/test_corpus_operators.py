@@ -175,7 +175,8 @@ def test_mix_rakes_small_levels_and_lifts_them_fully(spark):
 
 
 def test_topics_do_not_depend_on_a_text_with_many_copies(spark):
-    docs = spark.createDataFrame([("word",)] * 5000 + [(f"{sentence(i, 20)}",) for i in range(200)], "text string")
+    # The hash of this word is lower than that of nearly any other text.
+    docs = spark.createDataFrame([("word1331",)] * 5000 + [(f"{sentence(i, 20)}",) for i in range(200)], "text string")
     assert len(np.unique(mixing.topic_centres(docs, "text"), axis=0)) == mixing.TOPICS
 
 
