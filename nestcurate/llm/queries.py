@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import string
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nestcurate.llm import (
+    archives,
     decontamination,
     line_chunks,
+    merkle,
     mixing,
     page_text,
     personal_data,
@@ -17,7 +21,7 @@ from nestcurate.llm import (
     simhash,
     toxicity,
 )
-from nestcurate.sources.tables import load
+from nestcurate.sources.tables import fresh_dir, load
 
 SHARDS = 24
 TOXIC_SCORE = 0.3
@@ -28,6 +32,8 @@ FINGERPRINT_BITS = 4
 MIX_EXPONENT = 0.7
 #: Tokens of the mix as a share of all tokens.
 MIX_KEEP = 0.7
+#: Pages come without the time of their capture; archives need one.
+CAPTURED = "2024-01-01T00:00:00Z"
 
 
 def shard_key():
@@ -124,3 +130,30 @@ def page_articles(spark: SparkSession, tables_dir: str) -> DataFrame:
     pages = load(spark, tables_dir, "pages")
     text = page_text.main_text(page_text.page_model(pages), F.col("html"))
     return pages.select("page_id", "url", text.alias("text")).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def dataset_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The Merkle leaf, roots and proof of every document, and whether an altered copy of a third of them is noticed."""
+    docs = load(spark, tables_dir, "documents")
+
+    def leaf(text):
+        return merkle.row_digest(F.col("doc_id"), F.col("source"), F.col("lang"), F.col("n_chars"), text)
+
+    altered = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 0
+    lowered = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
+    rows = docs.select("doc_id", "lang", leaf(F.col("text")).alias("leaf"), F.when(altered, leaf(lowered)).alias("altered"))
+    found = merkle.manifest(rows, F.col("leaf"), F.col("lang"), F.col("doc_id"))
+    return found.select(
+        "row.doc_id", "leaf", "subroot", "root", merkle.proof_digest(F.col("path")).alias("proof_sha256"),
+        merkle.folded(F.coalesce("row.altered", "leaf"), F.col("path")).alias("folded_root"),
+    ).withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def page_archives(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every web page's record as read back from the WARC archives it was written to."""
+    folder = fresh_dir(spark, "warc")
+    pages = load(spark, tables_dir, "pages")
+    archives.write_archives(pages, folder, F.col("page_id"), F.col("url"), F.col("html"), CAPTURED)
+    return archives.read_archives(spark, folder, payloads=False).select(
+        F.col("record_id").cast("long").alias("page_id"), "payload_bytes", "payload_digest", "record_type",
+        F.col("refers_to").cast("long").alias("refers_to"), "intact")
