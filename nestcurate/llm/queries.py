@@ -16,6 +16,7 @@ from nestcurate.llm import (
     page_text,
     personal_data,
     quality,
+    ranking,
     secrets,
     sharding,
     simhash,
@@ -32,6 +33,8 @@ FINGERPRINT_BITS = 4
 MIX_EXPONENT = 0.7
 #: Tokens of the mix as a share of all tokens.
 MIX_KEEP = 0.7
+#: Documents listed per search.
+LISTED = 10
 #: Pages come without the time of their capture; archives need one.
 CAPTURED = "2024-01-01T00:00:00Z"
 
@@ -157,3 +160,8 @@ def page_archives(spark: SparkSession, tables_dir: str) -> DataFrame:
     return archives.read_archives(spark, folder, payloads=False).select(
         F.col("record_id").cast("long").alias("page_id"), "payload_bytes", "payload_digest", "record_type",
         F.col("refers_to").cast("long").alias("refers_to"), "intact")
+
+
+def benchmark_search(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The documents that are lexically closest to each benchmark item."""
+    return ranking.top_documents(load(spark, tables_dir, "documents"), load(spark, tables_dir, "benchmark"), LISTED)
