@@ -106,21 +106,29 @@ class _Files:
 def _cuts(marks: DataFrame) -> list:
     """The first key of every shard but the first; ``marks`` has ``key`` and ``bytes``.
 
-    Rows are sorted by range and their bytes summed by small blocks; a shard
-    ends with the block that fills it. There are at most as many cuts as shards.
+    A shard begins with the row before which a whole multiple of its size
+    lies. Rows are sorted by range and their bytes summed by small blocks;
+    only blocks in which a shard begins are then summed row by row. There are
+    at most as many cuts as shards.
     """
-    ordered = marks.select("key", "bytes").repartitionByRange("key").sortWithinPartitions("key").withColumn(
-        "at", F.monotonically_increasing_id())
-    blocks = ordered.groupBy(F.shiftright("at", BLOCK_BITS).alias("block")).agg(
-        F.min("key").alias("key"), F.sum("bytes").alias("bytes")).withColumn("part", F.shiftright("block", 33 - BLOCK_BITS)).checkpoint()
-    earlier = Window.partitionBy(F.lit(0)).orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    parts = blocks.groupBy("part").agg(F.sum("bytes").alias("bytes")).select(
-        "part", F.coalesce(F.sum("bytes").over(earlier), F.lit(0)).alias("before"), F.sum("bytes").over(Window.partitionBy(F.lit(0))).alias("total"))
+    ordered = marks.select("key", "bytes").repartitionByRange("key", "bytes").sortWithinPartitions("key", "bytes").withColumn(
+        "at", F.monotonically_increasing_id()).withColumn("block", F.shiftright("at", BLOCK_BITS)).checkpoint()
+    blocks = ordered.groupBy("block").agg(F.min("key").alias("first"), F.sum("bytes").alias("held")).withColumn(
+        "part", F.shiftright("block", 33 - BLOCK_BITS)).checkpoint()
+    all_parts = Window.partitionBy(F.lit(0))
+    parts = blocks.groupBy("part").agg(F.sum("held").alias("held")).select(
+        "part", F.coalesce(F.sum("held").over(all_parts.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("earlier"),
+        F.sum("held").over(all_parts).alias("total"))
     inside = Window.partitionBy("part").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    wanted = F.least(F.lit(MOST_SHARD), F.greatest(F.lit(LEAST_SHARD), F.col("total") / SHARDS))
-    before = F.col("before") + F.coalesce(F.sum("bytes").over(inside), F.lit(0))
-    shard = blocks.join(parts, "part").select("key", F.floor(before / wanted).alias("shard"))
-    return sorted(r["key"] for r in shard.groupBy("shard").agg(F.min("key").alias("key")).where("shard > 0 and key is not null").collect())
+    size = F.least(F.lit(MOST_SHARD), F.greatest(F.lit(LEAST_SHARD), F.expr(f"total div {SHARDS}"))).cast("long")
+    placed = blocks.join(parts, "part").select(
+        "block", "first", "held", (F.col("earlier") + F.coalesce(F.sum("held").over(inside), F.lit(0))).alias("before"), size.alias("size"))
+    begins = placed.where(F.expr("(before + held) div size > before div size"))
+    in_block = Window.partitionBy("block").orderBy("at").rowsBetween(Window.unboundedPreceding, -1)
+    exact = ordered.join(begins, "block").select(
+        "key", "size", (F.col("before") + F.coalesce(F.sum("bytes").over(in_block), F.lit(0))).alias("before"))
+    shards = exact.union(placed.select("first", "size", "before")).groupBy(F.expr("before div size").alias("shard")).agg(F.min("key").alias("key"))
+    return sorted({r["key"] for r in shards.where("shard > 0 and key is not null").collect()})
 
 
 def _shard_of(key: Column, cuts: list) -> Column:
