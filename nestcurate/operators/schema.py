@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from nestcurate.functions.json_text import read_object
+from nestcurate.operators.nested import quote
 
 OBJECT, ARRAY, NULL = "object", "array", "null"
 KINDS = {dict: OBJECT, list: ARRAY, str: "string", bool: "boolean", int: "number", float: "number", type(None): NULL}
@@ -173,6 +174,15 @@ def _name(dtype: T.DataType) -> str:
     return dtype.simpleString()
 
 
+def type_text(dtype: T.DataType) -> str:
+    """A Spark type as SQL text, every field name quoted."""
+    if isinstance(dtype, T.StructType):
+        return f"struct<{', '.join(f'{quote(f.name)}: {type_text(f.dataType)}' for f in dtype.fields)}>"
+    if isinstance(dtype, T.ArrayType):
+        return f"array<{type_text(dtype.elementType)}>"
+    return dtype.simpleString()
+
+
 def catalog_struct(spark: SparkSession, columns: list[tuple[str, str]]) -> T.StructType:
     """A stored catalog column list ``(name, Hive type text)`` as a Spark schema."""
     ddl = ", ".join(f"`{n}` {t}" for n, t in columns)

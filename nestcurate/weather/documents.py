@@ -16,38 +16,38 @@ from pyspark.sql import types as T
 
 from nestcurate.operators.dedupe import latest_per_key
 from nestcurate.operators.nested import explode_paths
+from nestcurate.operators.schema import type_text
 from nestcurate.weather import schema as W
 
 JSON_OBJECT_START = r"^[ \t\r\n]*\{"
-
-
 STRICT = {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def read_whole(body: Column, schema: T.StructType) -> Column:
-    """``struct(body, end)``: the text read against ``schema``; ``end`` is true only if it is one JSON value.
+    """``struct(body, end, corrupt)``: the text read against ``schema``; ``end`` is true only if it is one JSON value.
 
     The text is read as a member of an object whose last member must be
-    reached: anything after the value then breaks the parse, while a field of
-    an unexpected type only makes that field null.
+    reached: anything after the value then breaks the parse, while a value of
+    an unexpected type only makes its own field null. ``corrupt`` holds the
+    text when anything in it did not fit.
     """
-    whole = T.StructType([T.StructField("body", schema), T.StructField("end", T.BooleanType())])
+    whole = T.StructType([T.StructField("body", schema), T.StructField("end", T.BooleanType()), T.StructField(W.CORRUPT, W.S)])
     return F.from_json(F.concat(F.lit('{"body":'), body, F.lit(',"end":true}')), whole, STRICT)
 
 
-def parse_body(body: Column, schema: T.StructType) -> Column:
-    """Parse text against ``schema`` without raising; null unless the whole text is one JSON value."""
-    read = read_whole(body, schema)
-    return F.when(read["end"], read["body"].withField(W.CORRUPT, F.lit(None).cast("string")))
+def with_document(rows: DataFrame, schema: T.StructType, body: str = "body", name: str = "doc") -> DataFrame:
+    """``rows`` with the document in ``body`` read against ``schema``: null unless the text is exactly one JSON object.
 
-
-def is_object(parsed: Column, body: Column) -> Column:
-    """True when the body is one JSON object (not an array, scalar, junk or truncated text)."""
-    return (
-        parsed.isNotNull()
-        & parsed.getField(W.CORRUPT).isNull()
-        & body.rlike(JSON_OBJECT_START)
-    )
+    One parse reads almost every body. It gives up a whole array for one
+    element of another type, so a body with anything that did not fit is read
+    again value by value, where a wrong element is null and costs only itself.
+    That reading refuses repeated keys; a body that has both keeps the first reading.
+    """
+    read = rows.withColumn("__read", read_whole(F.col(body), schema))
+    by_value = F.try_variant_get(F.try_parse_json(body), "$", type_text(schema))
+    whole, first = F.col("__read.end") & F.col(body).rlike(JSON_OBJECT_START), F.col("__read.body")
+    document = F.when(whole, F.when(F.col("__read")[W.CORRUPT].isNull(), first).otherwise(F.coalesce(by_value, first)))
+    return read.withColumn(name, document).drop("__read")
 
 
 def current_rows(raw: DataFrame, columns: list[str] | None = None) -> DataFrame:
@@ -67,26 +67,15 @@ def current_documents(
     moves only the parsed fields the schema asks for.
     """
     base = list(dict.fromkeys(["raw_key", "landed_at", "land_id", *keep]))
-    parsed = raw.select(
-        *base,
-        parse_body(F.col("body"), schema).alias("__p"),
-        F.col("body").rlike(JSON_OBJECT_START).alias("__obj"),
-    )
-    latest = latest_per_key(parsed, ["raw_key"], ["landed_at", "land_id"], [*base, "__p", "__obj"])
-    ok = latest.where(
-        F.col("__obj") & F.col("__p").isNotNull() & F.col("__p").getField(W.CORRUPT).isNull()
-    )
-    doc = F.col("__p").dropFields(W.CORRUPT).alias("doc")
-    return ok.select(*keep, doc)
+    parsed = with_document(raw.select(*base, "body"), schema).drop("body")
+    latest = latest_per_key(parsed, ["raw_key"], ["landed_at", "land_id"], [*base, "doc"])
+    return latest.where(F.col("doc").isNotNull()).select(*keep, "doc")
 
 
 def parsed_rows(raw: DataFrame, schema: T.StructType = W.CURATION_DOCUMENT,
                 keep: tuple[str, ...] = ("land_id",)) -> DataFrame:
     """Every landed row (no choice per key) parsed, keeping only JSON objects."""
-    p = parse_body(F.col("body"), schema)
-    return raw.select(*keep, p.alias("__p"), F.col("body").rlike(JSON_OBJECT_START).alias("__obj")).where(
-        F.col("__obj") & F.col("__p").isNotNull() & F.col("__p").getField(W.CORRUPT).isNull()
-    ).select(*keep, F.col("__p").dropFields(W.CORRUPT).alias("doc"))
+    return with_document(raw.select(*keep, "body"), schema).where(F.col("doc").isNotNull()).select(*keep, "doc")
 
 
 # ----------------------------------------------------------------- flat rows (text)

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import types as T
 
+#: The field in which the JSON reader leaves text that did not fit.
 CORRUPT = "_corrupt_record"
 
 S = T.StringType()
@@ -84,11 +85,6 @@ FORECAST_DOCUMENT = _struct([
 ])
 
 
-def with_corrupt(schema: T.StructType) -> T.StructType:
-    """The schema plus the column that ``from_json`` fills with malformed text."""
-    return T.StructType(list(schema.fields) + [T.StructField(CORRUPT, S)])
-
-
 # The curated observation table: (source path in the flat rows, target, type).
 CURATED_MAPPING: list[tuple[str, str, str]] = (
     [("id", "id", "long"), ("index", "index", "int"),

@@ -1,8 +1,9 @@
 """Schema discovery, quarantine and duplicate detection on small documents with known results."""
 
 import datetime as dt
+import json
 
-from nestcurate.plans import curation, ingest, schemas
+from nestcurate.plans import curation, documents, ingest, schemas
 from nestcurate.sources.tables import fresh_dir
 
 MOMENT = dt.datetime(2024, 11, 1)
@@ -46,10 +47,10 @@ def test_every_document_and_element_counts(spark, tmp_path):
 def test_new_documents_are_read_with_the_conformed_schema(spark, tmp_path):
     folder = landed(spark, tmp_path, ['{"kept": 1.5, "new": {"x": 1}}', '{"kept": 2}'])
     stored = spark.createDataFrame([("kept", "bigint"), ("gone", "string")], "path string, data_type string")
-    changes, documents = schemas.evolve_schema(spark, spark.read.parquet(folder + "/wx_raw.parquet"), stored, fresh_dir(spark, "t"))
+    changes, conformed = schemas.evolve_schema(spark, spark.read.parquet(folder + "/wx_raw.parquet"), stored, fresh_dir(spark, "t"))
     assert pairs(changes) == {("kept", "retyped", "bigint", "double"), ("gone", "removed", "string", None),
                               ("new", "added", None, "struct"), ("new.x", "added", None, "bigint")}
-    assert pairs(documents.select("doc.kept", "doc.gone", "doc.new.x")) == {(1.5, None, 1), (2.0, None, None)}
+    assert pairs(conformed.select("doc.kept", "doc.gone", "doc.new.x")) == {(1.5, None, 1), (2.0, None, None)}
 
 
 def test_rejected_bodies_have_their_first_reason(spark, tmp_path):
@@ -83,3 +84,29 @@ def test_a_large_day_is_landed_by_several_tasks(spark, tmp_path):
         spark.conf.set(size, before)
     assert spark.read.parquet(str(tmp_path / "out")).count() == 4000
     assert len(list((tmp_path / "out" / "fetch_date=2024-01-01").glob("*.parquet"))) > 1
+
+
+AREA = '"nearest_area": [{"areaName": [{"value": "A"}], "country": [{"value": "C"}], "region": [{"value": "R"}]}, "stray"]'
+
+
+def condition(temp, stray=""):
+    return f'{{"temp_C": "{temp}", "humidity": 7, "weatherDesc": [{{"value": "d"}}]{stray}}}'
+
+
+def test_a_wrong_element_costs_only_itself(spark, tmp_path):
+    bodies = [f'{{"current_condition": [{condition(1)}, 5, {condition(2)}], {AREA}}}',
+              f'{{"current_condition": [{condition(3)}], {AREA.replace(", " + chr(34) + "stray" + chr(34), "")}, "weather": 5}}',
+              f'{{"current_condition": [{condition(4)}, null], {AREA}}} 5']
+    folder = landed(spark, tmp_path, bodies)
+    rows = curation.curate_observations(spark, folder).select("id", "index", "temp_C", "humidity", "areaName")
+    assert pairs(rows) == {(0, 0, 1, 7, "A"), (0, 0, 2, 7, "A"), (1, 0, 3, 7, "A")}
+    assert pairs(curation.flatten_conditions(spark, folder).select("id", "index", "temp_C")) == {(0, 0, "1"), (0, 2, "2"), (1, 0, "3")}
+
+
+def test_unused_fields_go_whatever_the_document_holds(spark, tmp_path):
+    bodies = ['{"weather": [1], "request": 2, "a": 1.50, "a": 12345678901234567890123, "b": {"weather": null}}',
+              '{"current_condition": [{"weatherIconUrl": [], "x": "é"}, 5], "nearest_area": {"weatherUrl": 1}, "n": 1e2}', "[1]", "{}"]
+    rows = dict(pairs(documents.drop_unused_fields(spark, landed(spark, tmp_path, bodies))))
+    assert {key: json.loads(doc) for key, doc in rows.items()} == {
+        0: {"a": 12345678901234567890123, "b": {"weather": None}},
+        1: {"current_condition": [{"x": "é"}, 5], "nearest_area": {"weatherUrl": 1}, "n": 100}, 3: {}}

@@ -2,8 +2,6 @@
 
 from collections import Counter
 
-from pyspark.sql import functions as F
-
 from nestcurate.operators.nested import (
     drop_fields,
     explode_paths,
@@ -12,7 +10,7 @@ from nestcurate.operators.nested import (
     relationalize,
 )
 from nestcurate.weather import schema as W
-from nestcurate.weather.documents import flatten_documents, is_object, parse_body
+from nestcurate.weather.documents import flatten_documents, with_document
 
 # Made-up documents: two descriptions and two regions, an empty description list,
 # a missing area list, and a body that is not an object.
@@ -29,9 +27,7 @@ BODIES = [
 
 def _docs(spark):
     raw = spark.createDataFrame(BODIES, "land_id long, body string")
-    p = parse_body(F.col("body"), W.CURATION_DOCUMENT)
-    return raw.where(is_object(p, F.col("body"))).select("land_id", p.alias("p")).select(
-        "land_id", F.col("p").dropFields("_corrupt_record").alias("doc"))
+    return with_document(raw, W.CURATION_DOCUMENT).where("doc IS NOT NULL").select("land_id", "doc")
 
 
 def test_flatten_multiplies_repeats_and_drops_empty_branches(spark):
