@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -87,13 +87,14 @@ def value_paths(rows: DataFrame, body: str, keep: list[str]) -> DataFrame:
         F.sum("docs").alias("docs"), F.sum("found").alias("found"))
 
 
-def merged_types(paths: DataFrame) -> DataFrame:
-    """``(path, data_type, within)`` under the merge rules, before the ancestor check.
+def merged_types(paths: DataFrame, by: list[str] | None = None) -> DataFrame:
+    """``(path, data_type, within)`` under the merge rules, before the ancestor check; apart for each value of ``by``.
 
     Nulls add nothing and a path seen only as null is string; whole numbers
     with fractions give double; any other mix gives string.
     """
-    g = paths.where(F.col("path").isNotNull()).groupBy("path").agg(
+    by = by or []
+    g = paths.where(F.col("path").isNotNull()).groupBy(*by, "path").agg(
         F.collect_set(F.when(F.col("kind") != NULL, F.col("kind"))).alias("kinds"),
         F.bool_or("fractional").alias("fractional"),
         F.min("within").alias("within"),
@@ -106,22 +107,70 @@ def merged_types(paths: DataFrame) -> DataFrame:
         .when(only == "number", F.when(F.col("fractional"), F.lit("double")).otherwise(F.lit("bigint")))
         .otherwise(F.lit("string"))
     )
-    return g.select("path", dtype.alias("data_type"), "within")
+    return g.select(*by, "path", dtype.alias("data_type"), "within")
 
 
-def consistent(types: DataFrame) -> DataFrame:
+def consistent(types: DataFrame, by: list[str] | None = None) -> DataFrame:
     """Keep paths whose every ancestor was typed as the container its path implies."""
-    need = types.select("path", F.explode("within").alias("a")).select(
-        "path", F.col("a.path").alias("ap"), F.when(F.col("a.kind") == OBJECT, "struct").otherwise("array").alias("ak"))
-    have = types.select(F.col("path").alias("ap"), F.col("data_type").alias("at"))
-    bad = need.join(have, "ap").where("ak <> at").select("path").distinct()
-    return types.join(bad, "path", "left_anti")
+    by = by or []
+    need = types.select(*by, "path", F.explode("within").alias("a")).select(
+        *by, "path", F.col("a.path").alias("ap"), F.when(F.col("a.kind") == OBJECT, "struct").otherwise("array").alias("ak"))
+    have = types.select(*by, F.col("path").alias("ap"), F.col("data_type").alias("at"))
+    bad = need.join(have, [*by, "ap"]).where("ak <> at").select(*by, "path").distinct()
+    return types.join(bad, [*by, "path"], "left_anti")
 
 
-def infer_paths(paths: DataFrame) -> DataFrame:
-    """Field paths and their inferred types, element markers (``x[]``) left out."""
-    t = consistent(merged_types(paths))
-    return t.where(~F.col("path").endswith("[]")).select("path", "data_type")
+def infer_paths(paths: DataFrame, by: list[str] | None = None) -> DataFrame:
+    """Field paths and their inferred types, element markers (``x[]``) left out; apart for each value of ``by``."""
+    t = consistent(merged_types(paths, by), by)
+    return t.where(~F.col("path").endswith("[]")).select(*(by or []), "path", "data_type")
+
+
+# ------------------------------------------------------------------ stored summary
+#: What crawls have found: when each path first had a kind of value, and up to which landing time each crawl read.
+SUMMARY = T.StructType([*FOUND.fields[:4], T.StructField("first_date", T.DateType()), T.StructField("until", T.TimestampType())])
+
+
+def crawl(landed: DataFrame, folder: str, body: str = "body", landed_at: str = "landed_at") -> DataFrame:
+    """Extend the summary of paths stored in ``folder`` by the documents landed since the last crawl; return it.
+
+    Only those documents are walked. A summary has one row per path, kind of value and
+    whether it had a fraction, with the date on which it was first seen, so it stays as
+    small as the schema. Without new documents nothing is written. Rows with an earlier
+    landing time than the last crawl reached are not looked at again.
+    """
+    spark = landed.sparkSession
+    spark.createDataFrame([], SUMMARY).write.mode("ignore").parquet(folder)
+    stored = spark.read.schema(SUMMARY).parquet(folder)
+    until = stored.agg(F.max("until")).first()[0]
+    # Rows of the last moment may have come after the crawl; reading some twice does no harm.
+    new = landed if until is None else landed.where(F.col(landed_at) >= F.lit(until))
+    reached = new.agg(F.max(landed_at)).first()[0]
+    what = ["path", "kind", "fractional"]
+    if reached is not None:
+        walked = value_paths(new.select(body, F.to_date(landed_at).alias("first_date")), body, ["first_date"]).groupBy(*what).agg(
+            F.min("within").alias("within"), F.min("first_date").alias("first_date"))
+        known = stored.select(*[F.col(c).alias(f"known_{c}") for c in what])
+        # The document row, whose path is null, is always added: it says how far this crawl has read.
+        added = walked.join(known, [F.col(c).eqNullSafe(F.col(f"known_{c}")) for c in what], "left_anti") if until else walked
+        marker = spark.createDataFrame([(None, OBJECT, False, [], None, reached)], SUMMARY)
+        rows = added.withColumn("until", F.lit(None).cast("timestamp")).select(*SUMMARY.names)
+        if reached != until or not rows.isEmpty():
+            rows.unionByName(marker).coalesce(1).write.mode("append").parquet(folder)
+    return spark.read.schema(SUMMARY).parquet(folder).groupBy(*what).agg(
+        F.min("within").alias("within"), F.min("first_date").alias("first_date"))
+
+
+def type_history(summary: DataFrame) -> DataFrame:
+    """``(crawl_date, path, old_type, new_type)``: the dates on which a path appeared or changed its type."""
+    dates = summary.agg(F.array_sort(F.collect_set("first_date")).alias("dates"))  # dates on which anything was new
+    so_far = summary.join(F.broadcast(dates)).select(
+        "path", "kind", "fractional", "within",
+        F.explode(F.filter("dates", lambda d: d >= F.col("first_date"))).alias("crawl_date"))
+    types = infer_paths(so_far, ["crawl_date"])
+    before = F.lag("data_type").over(Window.partitionBy("path").orderBy("crawl_date"))
+    return types.select("crawl_date", "path", before.alias("old_type"), F.col("data_type").alias("new_type")).where(
+        ~F.col("old_type").eqNullSafe(F.col("new_type")))
 
 
 # ------------------------------------------------------------------ schema objects
@@ -143,7 +192,8 @@ def struct_from_paths(rows: list[tuple[str, str]]) -> T.StructType:
     def type_for(path: str) -> T.DataType:
         t = types[path].lower()
         if t == "struct":
-            return children(path + ".")
+            # An object that was always empty has no fields to give; its text is kept.
+            return children(path + ".") if any(p.startswith(path + ".") for p in types) else T.StringType()
         if t == "array":
             if any(p.startswith(path + "[].") for p in types):
                 return T.ArrayType(children(path + "[]."))

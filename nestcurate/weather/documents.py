@@ -50,6 +50,11 @@ def with_document(rows: DataFrame, schema: T.StructType, body: str = "body", nam
     return read.withColumn(name, document).drop("__read")
 
 
+def only_objects(rows: DataFrame, body: str = "body") -> DataFrame:
+    """The rows whose ``body`` is exactly one JSON object, whatever its fields."""
+    return rows.where(F.col(body).rlike(JSON_OBJECT_START) & read_whole(F.col(body), T.StructType([]))["end"])
+
+
 def current_rows(raw: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """Per ``raw_key`` its last put, every stored column kept; bodies unchecked."""
     cols = columns or raw.columns

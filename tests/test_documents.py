@@ -2,8 +2,12 @@
 
 import datetime as dt
 import json
+import uuid
 
-from nestcurate.plans import curation, documents, ingest, schemas
+from pyspark.sql import functions as F
+
+from nestcurate.operators import schema as S
+from nestcurate.plans import curation, documents, ingest, jobs, schemas
 from nestcurate.sources.tables import fresh_dir
 
 MOMENT = dt.datetime(2024, 11, 1)
@@ -110,3 +114,58 @@ def test_unused_fields_go_whatever_the_document_holds(spark, tmp_path):
     assert {key: json.loads(doc) for key, doc in rows.items()} == {
         0: {"a": 12345678901234567890123, "b": {"weather": None}},
         1: {"current_condition": [{"x": "é"}, 5], "nearest_area": {"weatherUrl": 1}, "n": 100}, 3: {}}
+
+
+def landed_on(day, *bodies):
+    """Landed rows of one day in March 2024, one object per body."""
+    moment = dt.datetime(2024, 3, day, 5)
+    return [(day * 100 + i, f"k{day}-{i}", 1, moment, body, moment, moment.date()) for i, body in enumerate(bodies)]
+
+
+ROW = ("land_id long, raw_key string, location_id long, event_time timestamp, body string, "
+       "landed_at timestamp, fetch_date date")
+
+
+def test_a_summary_extended_day_by_day_equals_a_full_walk(spark, tmp_path):
+    days = [landed_on(1, '{"a": 1, "n": null}', "junk"), landed_on(2, '{"a": 1}'),
+            landed_on(3, '{"a": 1.5, "n": [{"x": true}], "A": "t"}'), landed_on(4, '{"a": 2, "n": [{"x": 1}], "e": {}}')]
+    folder, seen = str(tmp_path / "summary"), []
+    for day in days:
+        seen += day
+        summary = S.crawl(spark.createDataFrame(seen, ROW), folder)
+        assert pairs(S.infer_paths(summary)) == pairs(schemas.infer_schema(spark.createDataFrame(seen, ROW)))
+    at = {n: dt.date(2024, 3, n) for n in (1, 3, 4)}
+    history = {(at[1], "a", None, "bigint"), (at[1], "n", None, "string"), (at[3], "a", "bigint", "double"), (at[3], "n", "string", "array"),
+               (at[3], "n[].x", None, "boolean"), (at[3], "A", None, "string"), (at[4], "n[].x", "boolean", "string"), (at[4], "e", None, "struct")}
+    assert pairs(S.type_history(summary)) == history
+    files = set((tmp_path / "summary").glob("*.parquet"))
+    S.crawl(spark.createDataFrame(seen, ROW), folder)
+    assert set((tmp_path / "summary").glob("*.parquet")) == files
+    assert pairs(S.type_history(S.crawl(spark.createDataFrame(seen, ROW), str(tmp_path / "at_once")))) == history
+
+
+def test_old_and_new_documents_read_alike_by_name(spark, tmp_path):
+    stored = spark.createDataFrame([("gone", "string"), ("u", "string"), ("l", "array"), ("l[].v", "string")], "path string, data_type string")
+    name, path = f"documents_{uuid.uuid4().hex}", str(tmp_path / "raw")
+    first = landed_on(1, '{"u": "5", "kept": 1, "l": [{"v": "x"}, {"v": null}]}', "[]")
+    table = schemas.publish_documents(spark, spark.createDataFrame(first, ROW), stored, path, name)
+    assert pairs(table.select("id", F.to_json("doc"))) == {(100, '{"kept":1,"l":[{"v":"x"},{}],"u":"5"}')}
+    april = [(*row[:3], row[3] + dt.timedelta(31), row[4], row[5], row[6] + dt.timedelta(31)) for row in landed_on(
+        2, '{"u": 7, "kept": 1.5, "Kept": "other", "e": {}}', '{"it\'s": {"a\\"b": true}}')]
+    schemas.publish_documents(spark, spark.createDataFrame(april, ROW), stored, path, name)
+    found = {key: json.loads(doc) for key, doc in pairs(spark.table(name).select("id", F.to_json("doc")))}
+    assert found == {100: {"kept": 1.0, "l": [{"v": "x"}, {}], "u": "5"}, 200: {"u": "7", "kept": 1.5, "Kept": "other", "e": "{}"},
+                     201: {"it's": {'a"b': True}}}
+    assert "gone" in spark.table(name).schema["doc"].dataType.fieldNames()
+
+
+def test_a_refresh_survives_odd_field_names(spark, tmp_path):
+    bodies = [f'{{"current_condition": [{condition(1)}], {AREA}, "e": {{}}, "kept": 1, "Kept": 2}}']
+    folder = landed(spark, tmp_path, bodies)
+    stored = spark.createDataFrame([("kept", "string")], "path string, data_type string")
+    for _ in range(2):
+        table = jobs.refresh_curated(spark, f"{folder}/wx_raw.parquet", str(tmp_path / "curated"), f"curated_{uuid.uuid4().hex}",
+                                     stored, str(tmp_path / "schema"))
+        assert pairs(table.select("id", "temp_C", "areaName")) == {(0, 1, "A")}
+    changes = pairs(spark.read.parquet(str(tmp_path / "schema" / "changes")))
+    assert {("kept", "retyped", "string", "bigint"), ("Kept", "added", None, "bigint"), ("e", "added", None, "struct")} <= changes
