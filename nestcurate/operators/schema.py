@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from nestcurate.functions.json_text import read_object
+from nestcurate.functions.text import utc_date
 from nestcurate.operators.nested import quote
 
 OBJECT, ARRAY, NULL = "object", "array", "null"
@@ -148,7 +149,7 @@ def crawl(landed: DataFrame, folder: str, body: str = "body", landed_at: str = "
     reached = new.agg(F.max(landed_at)).first()[0]
     what = ["path", "kind", "fractional"]
     if reached is not None:
-        walked = value_paths(new.select(body, F.to_date(landed_at).alias("first_date")), body, ["first_date"]).groupBy(*what).agg(
+        walked = value_paths(new.select(body, utc_date(landed_at).alias("first_date")), body, ["first_date"]).groupBy(*what).agg(
             F.min("within").alias("within"), F.min("first_date").alias("first_date"))
         known = stored.select(*[F.col(c).alias(f"known_{c}") for c in what])
         # The document row, whose path is null, is always added: it says how far this crawl has read.

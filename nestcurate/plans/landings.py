@@ -7,10 +7,11 @@ from __future__ import annotations
 
 import random
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from nestcurate.functions.casts import lenient_cast
 from nestcurate.functions.text import utc_hour
 from nestcurate.operators import series
 from nestcurate.operators.graph import bipartite_components
@@ -97,6 +98,44 @@ SELECT location_id, areaName, count(DISTINCT land_id) AS docs, min(event_time) A
 FROM n WHERE areaName IS NOT NULL GROUP BY location_id, areaName"""
 
 
+EARTH_RADIUS_KM = 6371.0
+POSITION_DOCUMENT = T.StructType([
+    T.StructField("nearest_area", T.ArrayType(T.StructType([T.StructField("latitude", W.S), T.StructField("longitude", W.S)])))
+])
+
+
+def great_circle_km(lat: Column, lon: Column, to_lat: Column, to_lon: Column) -> Column:
+    """Distance in km between two positions in degrees, on a sphere; exactly 0 for equal ones."""
+    def half_chord(a: Column, b: Column) -> Column:
+        return F.pow(F.sin(F.radians(b - a) / 2), 2)
+
+    part = half_chord(lat, to_lat) + F.cos(F.radians(lat)) * F.cos(F.radians(to_lat)) * half_chord(lon, to_lon)
+    return 2 * EARTH_RADIUS_KM * F.asin(F.sqrt(F.when(part > 1, 1.0).otherwise(part)))  # rounding may pass 1
+
+
+def location_distances(raw: DataFrame, locations: DataFrame) -> DataFrame:
+    """Per location with a configured position: how far from it its current documents' first areas lie.
+
+    Documents are first counted per location and position, so a location
+    that is polled all the time sends few rows to the join. Locations without documents stay.
+    """
+    docs = current_documents(raw, POSITION_DOCUMENT, keep=("location_id",))
+    area = F.get(F.col("doc.nearest_area"), 0)
+    reported = docs.select("location_id", lenient_cast(area["latitude"], "double").alias("lat"),
+                           lenient_cast(area["longitude"], "double").alias("lon")).where("lat IS NOT NULL AND lon IS NOT NULL")
+    places = reported.groupBy("location_id", "lat", "lon").count()
+    configured = locations.where("latitude IS NOT NULL AND longitude IS NOT NULL").select("location_id", "query", "latitude", "longitude")
+    km = great_circle_km(F.col("latitude"), F.col("longitude"), F.col("lat"), F.col("lon"))
+    return configured.join(places, "location_id", "left").withColumn("km", km).groupBy("location_id", "query").agg(
+        F.coalesce(F.sum("count"), F.lit(0)).alias("docs"),
+        (F.sum(F.col("km") * F.col("count")) / F.sum("count")).alias("mean_km"), F.max("km").alias("max_km"))
+
+
+def location_resolution_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far the areas that each location's documents report lie from its configured position."""
+    return location_distances(_raw(spark, tables_dir), load(spark, tables_dir, "wx_locations"))
+
+
 def location_alias_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Locations linked through chains of shared reported area names, as groups."""
     pairs = location_area_map(spark, tables_dir).select(
