@@ -1,9 +1,9 @@
 """Removing passages that repeat across documents, cut where their content says.
 
-A text is a sequence of words. A rolling hash over neighbouring words is
-compared with those around it, and a chunk begins where it is the smallest,
-so the same passage is cut alike wherever it stands and however its lines
-run. Chunks that occur more than once propose repeats; the bytes decide, and
+A text is a sequence of lines, and a long line is cut further after certain
+letters, so the same words are cut alike wherever they stand. A rolling hash over
+the hashes of neighbouring pieces chooses where a chunk begins: wherever it falls. Chunks that
+occur more than once propose repeats; the bytes decide, and
 every repeat is extended to the first word on either side that differs. A
 passage stays at its first place only.
 """
@@ -18,8 +18,12 @@ from nestcurate.sources.tables import shared_dir
 
 #: Characters of scripts that put no blanks between words; each counts as a word.
 BARE = r"฀-໿က-႟ក-៿぀-ヿ㐀-鿿"
-#: A chunk begins at a word whose rolling hash is the smallest among this many on either side.
-NEIGHBOURS = 5
+#: A piece ends between two words where the last or the next letter is one of these: in most languages
+#: that use them one or the other is common.
+EDGE_LETTERS = "dlmrDLMRдлмрνςנת"
+#: In scripts without blanks it ends after one of these characters, about one in five.
+LAST_BARE = "ก-คက-ငあ-おア-オ" + "".join(f"{chr(at)}-{chr(at + 127)}" for at in range(0x3400, 0x9F80, 640))
+PIECE = rf"(?s).+?(?:[{EDGE_LETTERS}][ \t]++|[ \t]++(?=[{EDGE_LETTERS}])|\n\s*+|[{LAST_BARE}]|\z)"
 #: Shorter passages repeat by chance and stay. Fifty words always have more bytes.
 LEAST_BYTES = 80
 #: Equal chunks side by side with fewer bytes are no sign of a longer passage.
@@ -32,48 +36,45 @@ SIEVE_BITS = 22
 
 def with_chunks(docs: DataFrame, text: str) -> DataFrame:
     """``docs`` with ``chunks``: structs of start, end (in bytes) and hash, which together cover the text."""
-    words = docs.withColumn("__words", F.regexp_extract_all(
-        F.coalesce(F.col(text), F.lit("")), F.lit(rf"[^\s{BARE}]++\s*+|[{BARE}]\s*+|\s++"), F.lit(0)))
-    rolled = words.withColumn("__rolled", F.transform(
-        "__words", lambda word, i: F.xxhash64(word, F.get("__words", i - 1))))
+    pieces = docs.withColumn("__pieces", F.regexp_extract_all(F.coalesce(F.col(text), F.lit("")), F.lit(PIECE), F.lit(0)))
+    rolled = pieces.withColumn("__rolled", F.transform(
+        "__pieces", lambda piece, i: F.xxhash64(piece, F.get("__pieces", i - 1))))
 
     def begins(i: Column) -> Column:
-        # The first of equal hashes counts, so that a word said over and over is one chunk.
-        around = F.slice("__rolled", F.greatest(i - NEIGHBOURS, F.lit(0)) + 1, F.least(i, F.lit(NEIGHBOURS)) + NEIGHBOURS + 1)
-        smallest = F.exists(F.array(around), lambda near: F.array_position(near, F.array_min(near)) == F.least(i, F.lit(NEIGHBOURS)) + 1)
-        # The smallest of eleven is nearly always negative; the cheap test spares the others.
-        return (i == 0) | ((F.get("__rolled", i) < 0) & smallest)
+        # Hashes seldom rise for long, so few chunks are long; equal ones are a word said over and over, which is one chunk.
+        return (i == 0) | (F.get("__rolled", i) < F.get("__rolled", i - 1))
 
-    count = F.size("__words")
+    count = F.size("__pieces")
     cut = rolled.withColumn("__cuts", F.when(count > 0, F.filter(F.sequence(F.lit(0), count - 1), begins)).otherwise(
         F.array().cast("array<int>")))
 
     def chunk(start: Column, i: Column) -> Column:
         end = F.coalesce(F.get("__cuts", i + 1), count)
-        return F.array_join(F.slice("__words", start + 1, end - start), "")
+        return F.array_join(F.slice("__pieces", start + 1, end - start), "")
 
     parts = cut.withColumn("__parts", F.transform("__cuts", chunk))
     ended = parts.withColumn("__ends", running_totals(F.transform("__parts", F.octet_length)))
     return ended.withColumn("chunks", F.zip_with("__parts", "__ends", lambda part, end: F.struct(
         (end - F.octet_length(part)).alias("start"), end.alias("end"), F.xxhash64(part).alias("hash")))).drop(
-        "__words", "__rolled", "__cuts", "__parts", "__ends")
+        "__pieces", "__rolled", "__cuts", "__parts", "__ends")
 
 
 def _common(ours: Column, theirs: Column, whole: Column, backwards: bool) -> Column:
     """Bytes of the words that two pieces of equal length share from their near end; the far word counts if ``whole``."""
+    def near(of: Column, n: Column) -> Column:
+        return F.substring(of, F.length(of) - n + 1, n) if backwards else F.substring(of, F.lit(1), n)
 
-    def words(piece: Column) -> Column:
-        found = F.regexp_extract_all(piece.cast("string"), F.lit(rf"[^\s{BARE}]++|[{BARE}]|\s"), F.lit(0))
-        return F.reverse(found) if backwards else found
+    # Twice as many equal bytes are equal half as often: the length is found bit by bit.
+    steps = F.array(*[F.lit(1 << bit) for bit in range(REACH.bit_length() - 1, -1, -1)])
+    shared = F.aggregate(steps, F.lit(0), lambda n, step: F.when(
+        (n + step <= F.length(ours)) & (near(ours, n + step) == near(theirs, n + step)), n + step).otherwise(n))
 
-    def shared(own: Column) -> Column:
-        equal = F.zip_with(own, words(theirs), lambda a, b: a.eqNullSafe(b))
-        differs = F.array_position(equal, F.lit(False)).cast("int")
-        far = F.size(own) - (~(whole | F.element_at(own, -1).rlike(rf"^[\s{BARE}]$"))).cast("int")
-        n = F.when(differs > 0, F.least(differs - 1, far)).otherwise(far)
-        return F.aggregate(F.slice(own, F.lit(1), n), F.lit(0), lambda total, word: total + F.octet_length(word))
+    def in_words(n: Column) -> Column:
+        edge = rf"(?s)[\s{BARE}].*$" if backwards else rf"(?s)^.*[\s{BARE}]"
+        return F.when((n == F.length(ours)) & whole, n).otherwise(
+            F.octet_length(F.regexp_extract(near(ours, n).cast("string"), edge, 0)))
 
-    return F.when(F.length(ours) > 0, F.get(F.transform(F.array(words(ours)), shared), F.lit(0))).otherwise(0)
+    return F.when(F.length(ours) > 0, F.get(F.transform(F.array(shared), in_words), F.lit(0))).otherwise(0)
 
 
 def _repeat(body: Column, m: Column) -> Column:
@@ -97,6 +98,15 @@ def _repeat(body: Column, m: Column) -> Column:
     return F.struct(F.when(same, m["start"] - before).otherwise(0).alias("start"), F.when(same, m["end"] + behind).otherwise(0).alias("end"))
 
 
+def _apart(body: Column, r: Column) -> Column:
+    """A repeat without its last blank where the words around it would otherwise run together."""
+    def blank(at: Column) -> Column:
+        return F.substring(body, at + 1, F.lit(1)).isin(*[bytearray(c) for c in (b" ", b"\n", b"\t", b"\r")])
+
+    kept = (r["start"] > 0) & ~blank(r["start"] - 1) & blank(r["end"] - 1)
+    return F.struct(r["start"].alias("start"), (r["end"] - kept.cast("int")).alias("end"))
+
+
 def dedupe_chunks(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
     """``docs`` without repeated passages: ``text`` is shortened, and ``n_removed`` counts the passages taken out.
 
@@ -144,8 +154,9 @@ def dedupe_chunks(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
     # One join brings texts and repeats together.
     marked = rows.join(proposed, key, "left").withColumn("body", F.when(
         F.col("proposed").isNotNull(), F.col("doc")[text].cast("binary")))
-    found = marked.withColumn("found", F.array_sort(F.filter(
-        F.transform("proposed", lambda m: _repeat(F.col("body"), m)), lambda r: r["end"] - r["start"] >= LEAST_BYTES)))
+    extended = marked.withColumn("found", F.transform("proposed", lambda m: _repeat(F.col("body"), m)))
+    found = extended.withColumn("found", F.array_sort(F.transform(F.filter(
+        "found", lambda r: r["end"] - r["start"] >= LEAST_BYTES), lambda r: _apart(F.col("body"), r))))
 
     def step(seen: Column, r: Column) -> Column:
         apart = (r["start"] > seen["at"]) | (seen["n"] == 0)

@@ -26,6 +26,9 @@ BIAS = 0
 _LETTERS = bytes(
     b + 32 if 65 <= b <= 90 else b if 48 <= b <= 57 or 97 <= b <= 122 or b > 127 else 32 for b in range(256))
 
+#: The bias of a model that has seen no labels.
+UNLEARNED = -30.0
+
 
 def hashed(text: str | None) -> np.ndarray:
     """The feature of every word, pair and skip pair of a whole text."""
@@ -76,8 +79,8 @@ def toxicity_model(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", t
     """Weights learned from ``labels(doc_id, toxic)`` joined with their documents.
 
     Labels without an id or a value are left out; an id labelled twice
-    counts as toxic if any label says so. Without labelled documents all
-    weights are zero, and every text scores 0.5.
+    counts as toxic if any label says so. Without labelled documents nothing
+    is known to be toxic, and every text scores next to 0.
     """
     known = labels.select(F.col(doc_id).alias("id"), F.col(label).cast("int").alias("label")).dropna().groupBy("id").agg(
         F.max("label").alias("label"))
@@ -93,6 +96,7 @@ def toxicity_model(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", t
 
     found = sample.groupBy().applyInPandas(train, "feature long, weight double").collect()
     w = np.zeros(1 << HASH_BITS)
+    w[BIAS] = 0 if found else UNLEARNED
     for feature, weight in found:
         w[feature] = weight
     return w

@@ -133,7 +133,7 @@ def test_toxicity_is_learned_from_labels(spark):
     weights = toxicity.toxicity_model(docs, labels)
     scores = {r[0]: r[1] for r in docs.select("doc_id", toxicity.toxicity_score(weights, F.col("text"), spark)).collect()}
     assert all((scores[i] >= 0.3) == (i % 4 == 0) for i in range(300, 400))
-    assert toxicity.drop_toxic(docs, labels.limit(0), 0.6).count() == 402
+    assert toxicity.drop_toxic(docs, labels.limit(0), 0.3).count() == 402
 
 
 def test_statistics_count_repeats(spark):
@@ -210,6 +210,18 @@ def test_repeated_passages_go_however_their_lines_run(spark):
         assert all(sentence(k + 2 * i + j, 12)[:-1] in pair[j] for j in (0, 1) for k in (0, 5000))
 
 
+def test_a_cut_glues_no_words_and_finds_passages_inside_lines(spark):
+    passages = [sentence(3000 + i, 50)[:-1] for i in range(60)]
+    texts = [f"{sentence(2 * i + j, 15)[:-1]} {p} {sentence(6000 + 2 * i + j, 15)}" for i, p in enumerate(passages) for j in (0, 1)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    left = {r["doc_id"]: r["text"] for r in line_chunks.dedupe_chunks(docs, "doc_id", "text").collect()}
+    known = {w for t in texts for w in t.split()}
+    assert all(set(t.split()) <= known for t in left.values())
+    single = sum(sum(p in left[2 * i + j] for j in (0, 1)) == 1 for i, p in enumerate(passages))
+    assert single >= 0.95 * len(passages)
+    assert all(sentence(2 * i + j, 15)[:-1] in left[2 * i + j] for i in range(60) for j in (0, 1))
+
+
 @pytest.mark.parametrize("html, text", [
     (None, ""), ("", ""), ("<p", ""),
     ("<nav><a href=x>Menu</a></nav><article><h1>A&amp;B</h1><p>One\n two<br>three<p>Four <b>five</b>.</article><footer>End</footer>",
