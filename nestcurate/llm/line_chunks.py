@@ -1,11 +1,11 @@
 """Removing passages that repeat across documents, cut where their content says.
 
-A text is a sequence of lines, and a long line is cut further after certain
-letters, so the same words are cut alike wherever they stand. A rolling hash over
-the hashes of neighbouring pieces chooses where a chunk begins: where it is lower than on either side. Chunks that
-occur more than once propose repeats; the bytes decide, and
-every repeat is extended to the first word on either side that differs. A
-passage stays at its first place only.
+A text is a sequence of lines, and a long line is cut further before words with
+certain first letters, so the same words are cut alike wherever they stand. A
+rolling hash over the hashes of neighbouring pieces chooses where a chunk
+begins: wherever it falls. Chunks that occur more than once propose repeats; the
+bytes decide, and every repeat is extended to the first word on either side
+that differs. A passage stays at its first place only.
 """
 
 from __future__ import annotations
@@ -19,19 +19,20 @@ from nestcurate.sources.tables import shared_dir
 #: Characters of scripts that put no blanks between words; each counts as a word.
 BARE = r"฀-໿က-႟ក-៿぀-ヿ㐀-鿿"
 #: A piece ends before a word that begins with one of the first letters of its alphabet: about every fourth does.
-FIRST_LETTERS = "a-dA-Dа-дА-ДαβγδΑΒΓΔא-דا-ث"
+LATIN_LETTERS = "a-eA-E"
+OTHER_LETTERS = "а-дА-ДαβγδΑΒΓΔא-דا-ث"
 #: In scripts without blanks it ends after one of these characters, about one in five.
 LAST_BARE = "ก-คက-ငあ-おア-オ" + "".join(f"{chr(at)}-{chr(at + 127)}" for at in range(0x3400, 0x9F80, 640))
 
 
-def _piece(word: str, end: str) -> str:
+def _piece(word: str, letters: str, end: str) -> str:
     """A pattern for words up to the next such place; every loop is possessive, so its cost is a glance at each character."""
-    return rf"(?=[\s\S])(?:{word}*+[ \t](?![{FIRST_LETTERS}]))*+{word}*+(?:[ \t]|\n++|{end}\z)"
+    return rf"(?=[\s\S])(?:{word}*+[ \t](?![{letters}]))*+{word}*+(?:[ \t]|\n++|{end}\z)"
 
 
-PIECE = _piece(r"[^ \t\n]", "")
-#: Texts that hold scripts without blanks have more places to cut, and else the same.
-BARE_PIECE = _piece(rf"[^ \t\n{LAST_BARE}]", f"[{LAST_BARE}]|")
+PIECE = _piece(r"[^ \t\n]", LATIN_LETTERS, "")
+#: Texts that hold letters of other alphabets have more places to cut; Latin words are cut alike in both.
+WIDE_PIECE = _piece(rf"[^ \t\n{LAST_BARE}]", LATIN_LETTERS + OTHER_LETTERS, f"[{LAST_BARE}]|")
 #: Shorter passages repeat by chance and stay. Fifty words always have more bytes.
 LEAST_BYTES = 80
 #: Equal chunks side by side with fewer bytes are no sign of a longer passage.
@@ -45,16 +46,15 @@ SIEVE_BITS = 22
 def with_chunks(docs: DataFrame, text: str) -> DataFrame:
     """``docs`` with ``chunks``: structs of start, end (in bytes) and hash, which together cover the text."""
     body = F.coalesce(F.col(text), F.lit(""))
-    bare = (F.octet_length(body) > F.length(body)) & body.rlike("[\u0e00-\u9fff]")
-    pieces = docs.withColumn("__pieces", F.when(bare, F.regexp_extract_all(body, F.lit(BARE_PIECE), F.lit(0))).otherwise(
+    wide = (F.octet_length(body) > F.length(body)) & body.rlike("[\u0370-\u9fff]")
+    pieces = docs.withColumn("__pieces", F.when(wide, F.regexp_extract_all(body, F.lit(WIDE_PIECE), F.lit(0))).otherwise(
         F.regexp_extract_all(body, F.lit(PIECE), F.lit(0))))
     rolled = pieces.withColumn("__rolled", F.transform(
         "__pieces", lambda piece, i: F.xxhash64(piece, F.get("__pieces", i - 1))))
 
     def begins(i: Column) -> Column:
-        # A valley among the hashes is never far. Equal ones are a word said over and over, which is one chunk.
-        here = F.get("__rolled", i)
-        return (i == 0) | ((here < F.get("__rolled", i - 1)) & (here < F.coalesce(F.get("__rolled", i + 1), F.lit(2**63 - 1))))
+        # Hashes seldom rise for long, so few chunks are long. Equal ones are a word said over and over, which is one chunk.
+        return (i == 0) | (F.get("__rolled", i) < F.get("__rolled", i - 1))
 
     count = F.size("__pieces")
     cut = rolled.withColumn("__cuts", F.when(count > 0, F.filter(F.sequence(F.lit(0), count - 1), begins)).otherwise(
