@@ -10,7 +10,7 @@ are learned from pages whose own markup says where the article is.
 from __future__ import annotations
 
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from html.parser import HTMLParser
 from math import exp, log
@@ -22,6 +22,8 @@ from pyspark.sql import functions as F
 #: The model is learned from at most this many pages, chosen by a hash of their text.
 TRAINING_PAGES = 2_000
 
+#: Stands for any block element among the names of open elements.
+ANY_BLOCK = "any block"
 BLOCKS = set("address article aside blockquote body center dd details dialog div dl dt fieldset figcaption figure footer "
              "form h1 h2 h3 h4 h5 h6 header hr html li main menu nav ol p pre section summary table tbody td tfoot th thead "
              "tr ul".split())
@@ -53,6 +55,7 @@ class Tree(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.parents, self.features, self.texts = [-1], [["root"]], [""]
         self.stack: list[tuple[str, int]] = []
+        self.open: dict[str, list[int]] = defaultdict(list)  # places in the stack, by name
         self.silent = self.linked = 0
         self.run: list[str] = []
         self.run_linked = 0
@@ -75,15 +78,27 @@ class Tree(HTMLParser):
         for tag, _ in self.stack[to:]:
             self.silent -= tag in SILENT
             self.linked -= tag == "a"
+            self.open[tag].pop()
+            if tag in BLOCKS:
+                self.open[ANY_BLOCK].pop()
         del self.stack[to:]
 
+    def _push(self, tag: str, node: int) -> None:
+        self.open[tag].append(len(self.stack))
+        if tag in BLOCKS:
+            self.open[ANY_BLOCK].append(len(self.stack))
+        self.stack.append((tag, node))
+        self.silent += tag in SILENT
+        self.linked += tag == "a"
+
+    def _innermost(self, tags: set[str]) -> int:
+        return max((self.open[t][-1] for t in tags if self.open.get(t)), default=-1)
+
     def _close(self, tags: set[str], within: set[str]) -> None:
-        for i in range(len(self.stack) - 1, -1, -1):
-            if self.stack[i][0] in tags:
-                return self._pop(i)
-            if self.stack[i][0] in within:
-                return None
-        return None
+        """End the innermost open element of ``tags``, unless one of ``within`` lies inside it."""
+        at = self._innermost(tags)
+        if at >= 0 and at > self._innermost(within):
+            self._pop(at)
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag == "br":
@@ -101,16 +116,14 @@ class Tree(HTMLParser):
         if tag in BLOCKS:
             names = " ".join(v for k, v in attrs if k in ("class", "id", "role") and v)
             # A header inside an article is the article's own.
-            around = tag in BOILERPLATE_TAGS or tag == "header" and not any(t in ARTICLE_TAGS for t, _ in self.stack)
+            around = tag in BOILERPLATE_TAGS or tag == "header" and self._innermost(ARTICLE_TAGS) < 0
             node = self._node([f"<{tag}>"] + [SURROUND] * bool(around or BOILERPLATE_NAMES.search(names)))
-        self.stack.append((tag, node))
-        self.silent += tag in SILENT
-        self.linked += tag == "a"
+        self._push(tag, node)
 
     def handle_endtag(self, tag: str) -> None:
         if tag in BLOCKS:
             self._end_run()
-        self._close({tag}, set() if tag in BLOCKS or tag in SILENT else BLOCKS)
+        self._close({tag}, set() if tag in BLOCKS or tag in SILENT else {ANY_BLOCK})
 
     def handle_data(self, data: str) -> None:
         if not self.silent:
@@ -151,24 +164,39 @@ def edge(tree: Tree, i: int) -> str:
 EDGES = [f"{a} in {b}" for a in ("text", "block") for b in ("page", "block")]
 
 
-def learn(pages: Iterator[str | None]) -> dict[str, float]:
-    """Log odds of content for every feature, and the chance of content below each kind of parent in either state."""
-    seen = {0: Counter(), 1: Counter()}
-    nodes = Counter({0: 1, 1: 1})
-    # Imagined links keep chances off 0 and 1.
-    moves = Counter({(kind, a, b): 200 if a == b else 0.2 for kind in EDGES for a in (0, 1) for b in (0, 1)})
+def evidence(pages: Iterator[str | None]) -> Counter:
+    """How often each feature, and each kind of link, stands with content (1) and without (0). Counts of pages add up."""
+    seen: Counter = Counter()
     for html in pages:
         tree = parse(html)
         labels = markup_labels(tree)
         for i, label in enumerate(labels or []):
-            nodes[label] += 1
-            seen[label].update(tree.features[i])
+            seen[f"{label} node"] += 1
+            seen.update(f"{label} {f}" for f in tree.features[i])
             if i:
-                moves[edge(tree, i), labels[tree.parents[i]], label] += 1
-    odds = {f: log((seen[1][f] + 1) / nodes[1]) - log((seen[0][f] + 1) / nodes[0]) for f in seen[0] | seen[1]}
+                seen[f"{labels[tree.parents[i]]}{label} {edge(tree, i)}"] += 1
+    return seen
+
+
+def model_of(seen: dict[str, int]) -> dict[str, float]:
+    """Log odds of content for every feature, and the chance of content below each kind of parent in either state."""
+    seen = Counter(seen)
+    names = {k[2:] for k in seen if k[1] == " "} - {"node"}
+    odds = {f: log((seen[f"1 {f}"] + 1) / (seen["1 node"] + 1)) - log((seen[f"0 {f}"] + 1) / (seen["0 node"] + 1)) for f in names}
     model = {f: max(-MOST_ODDS, min(MOST_ODDS, x)) for f, x in odds.items()}
     model |= {f"<{t}>": ARTICLE_ODDS for t in ARTICLE_TAGS}
-    return model | {"loose 0": 0.5, "loose 1": 0.5} | {f"{k} {a}": moves[k, a, 1] / (moves[k, a, 0] + moves[k, a, 1]) for k in EDGES for a in (0, 1)}
+
+    def chance(kind: str, parent: int) -> float:
+        # Imagined links keep chances off 0 and 1.
+        out, content = (seen[f"{parent}{state} {kind}"] + (200 if state == parent else 0.2) for state in (0, 1))
+        return content / (out + content)
+
+    return model | {"loose 0": 0.5, "loose 1": 0.5} | {f"{k} {a}": chance(k, a) for k in EDGES for a in (0, 1)}
+
+
+def learn(pages: Iterator[str | None]) -> dict[str, float]:
+    """The model of these pages; those whose markup names no article teach nothing."""
+    return model_of(evidence(pages))
 
 
 def marginals(tree: Tree, model: dict[str, float]) -> list[float]:
@@ -205,14 +233,21 @@ def extract(html: str | None, model: dict[str, float]) -> str:
 
 
 def page_model(pages: DataFrame, html: str = "html") -> dict[str, float]:
-    """The model learned from a sample of ``pages``; pages that name no article teach nothing."""
-    sample = pages.select(F.col(html).alias("html")).where("html IS NOT NULL").orderBy(F.xxhash64("html")).limit(TRAINING_PAGES)
+    """The model learned from a sample of ``pages``; pages that name no article teach nothing.
+
+    The sample is the ``TRAINING_PAGES`` different pages with the smallest
+    hashes. They are found by their hashes alone and counted where they lie.
+    """
+    hashed = pages.select(F.col(html).alias("html"), F.xxhash64(html).alias("hash")).where("html IS NOT NULL")
+    last = hashed.select("hash").distinct().orderBy("hash").limit(TRAINING_PAGES).agg(F.max("hash")).first()[0]
+    sample = hashed.where(F.col("hash") <= F.lit(last).cast("long")).dropDuplicates(["hash"]).select("html")
 
-    def train(batch: pd.DataFrame) -> pd.DataFrame:
-        return pd.DataFrame(list(learn(batch["html"]).items()), columns=["name", "value"])
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        seen = evidence(h for batch in batches for h in batch["html"])
+        yield pd.DataFrame({"name": list(seen), "n": [int(x) for x in seen.values()]})
 
-    found = sample.groupBy().applyInPandas(train, "name string, value double").collect()
-    return dict(map(tuple, found)) or learn(iter(()))
+    # There are as many counts as features: tags, lengths and the like, whatever the pages hold.
+    return model_of(dict(map(tuple, sample.mapInPandas(count, "name string, n long").groupBy("name").agg(F.sum("n")).collect())))
 
 
 def main_text(model: dict[str, float], html: Column) -> Column:
