@@ -3,8 +3,8 @@
 Every batch of documents is a shard with a suffix array of its own: the
 positions of its words, sorted by the words that follow. Each suffix of each
 benchmark item is looked up by binary search, which gives all places where
-its next words occur verbatim; neighbouring places join into the longest
-matches. Words that no benchmark item has cannot be part of a match, so they
+its next words occur verbatim. Only places where a match begins or ends are
+listed, however often a passage repeats, and both give the longest matches. Words that no benchmark item has cannot be part of a match, so they
 end a suffix and are not sorted.
 """
 
@@ -19,6 +19,8 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from nestcurate.sources.tables import shared_dir
+
 #: Characters of benchmark text that one search holds in memory; larger benchmarks are searched in blocks.
 BLOCK_CHARS = 32_000_000
 
@@ -38,38 +40,69 @@ class Suffixes:
     """The suffixes of some benchmark items, cut to a window, as sortable keys over a shared vocabulary."""
 
     vocabulary: dict[bytes, int]
-    low: np.ndarray  # key of each suffix; bounds of the range that begins with it
-    high: np.ndarray
+    rows: np.ndarray  # the words of each window, 0 after its end
     length: np.ndarray  # words in the window
+    before: np.ndarray  # the item's word before the window and the one after it; EDGE at the item's ends
+    after: np.ndarray
     item: np.ndarray  # index into ids
     start: np.ndarray  # first word in the item
     ids: list[str | None]
     window: int
 
 
-def _keys(rows: np.ndarray) -> np.ndarray:
-    """Rows of word numbers as byte strings that sort like the rows."""
-    packed = np.ascontiguousarray(rows.astype(">u4"))
-    return packed.view(f"S{4 * rows.shape[1]}").ravel()
+#: Stands for the end of an item, which no word equals.
+EDGE = 0xFFFFFFFF
+
+
+def _keys(rows: np.ndarray, last: np.ndarray | int) -> np.ndarray:
+    """Rows of word numbers, each with a last number behind it, as byte strings that sort like the rows."""
+    wide = np.empty((len(rows), rows.shape[1] + 1), dtype=">u4")
+    wide[:, :-1], wide[:, -1] = rows, last
+    return wide.view(f"S{4 * wide.shape[1]}").ravel()
 
 
 def benchmark_suffixes(items: list[tuple[str | None, str | None]], window: int) -> Suffixes:
     """All windows of ``window`` words of the items; a shorter item is one window, an empty one has none."""
     vocabulary: dict[bytes, int] = {}
-    low, length, item, start = [], [], [], []
+    rows, length, before, after, item, start = [], [], [], [], [], []
     for k, (_, text) in enumerate(items):
         coded = [vocabulary.setdefault(w, len(vocabulary) + 1) for w in words(text)]
         size = min(window, len(coded))
         for at in range(len(coded) - size + 1 if coded else 0):
-            low.append(coded[at:at + size] + [0] * (window - size))
+            rows.append(coded[at:at + size] + [0] * (window - size))
             length.append(size)
+            before.append(coded[at - 1] if at else EDGE)
+            after.append(coded[at + size] if at + size < len(coded) else EDGE)
             item.append(k)
             start.append(at)
-    rows = np.array(low, dtype=np.uint32).reshape(-1, window)
-    sizes = np.array(length, dtype=np.int64)
-    last = np.where(np.arange(window) < sizes[:, None], rows, np.uint32(0xFFFFFFFF))
-    return Suffixes(vocabulary, _keys(rows), _keys(last), sizes, np.array(item, dtype=np.int64),
-                    np.array(start, dtype=np.int64), [i for i, _ in items], window)
+    numbers = [np.array(x, dtype=np.int64) for x in (length, before, after, item, start)]
+    return Suffixes(vocabulary, np.array(rows, dtype=np.uint32).reshape(-1, window), *numbers, [i for i, _ in items], window)
+
+
+def _spread(first: np.ndarray, count: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The numbers of all ranges ``first`` to ``first + count``, and the range of each."""
+    which = np.repeat(np.arange(len(count)), count)
+    return np.arange(len(which)) - np.repeat(np.cumsum(count) - count, count) + np.repeat(first, count), which
+
+
+def _ends(wanted: Suffixes, rows: np.ndarray, beside: np.ndarray, own: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs of a row and a wanted window that are equal while the words beside them differ.
+
+    Rows are sorted with the word beside them as last key, so the pairs of a
+    window are its range of equal rows without the range that also
+    continues: pairs inside a longer match are never listed.
+    """
+    keys = _keys(rows, beside)
+    suffix_array = np.argsort(keys, kind="stable")
+    keys = keys[suffix_array]
+    short = np.where(np.arange(wanted.window) < wanted.length[:, None], wanted.rows, np.uint32(EDGE))
+    low = np.searchsorted(keys, _keys(wanted.rows, 0), "left")
+    high = np.searchsorted(keys, _keys(short, EDGE), "right")
+    same = _keys(wanted.rows, own)
+    inner = np.where(own == EDGE, high, np.searchsorted(keys, same, "left"))
+    outer = np.where(own == EDGE, high, np.searchsorted(keys, same, "right"))
+    place, which = _spread(np.concatenate([low, outer]), np.concatenate([inner - low, high - outer]))
+    return suffix_array[place], which % len(low)
 
 
 def search(texts: list[str | None], wanted: Suffixes) -> list[list[dict]]:
@@ -78,7 +111,7 @@ def search(texts: list[str | None], wanted: Suffixes) -> list[list[dict]]:
     if not len(wanted.length):
         return found
     number = wanted.vocabulary.get
-    coded, begins, at = [], np.zeros(len(texts), dtype=np.int64), 0
+    coded, begins, at = [np.zeros(1, dtype=np.uint32)], np.zeros(len(texts), dtype=np.int64), 1
     for k, text in enumerate(texts):
         own = [number(w, 0) for w in words(text)]
         begins[k] = at
@@ -94,27 +127,23 @@ def search(texts: list[str | None], wanted: Suffixes) -> list[list[dict]]:
         return found
     depth = np.arange(wanted.window)
     rows = np.where(depth < run[:, None], shard[places[:, None] + depth], 0)
-    keys = _keys(rows)
-    order = np.argsort(keys, kind="stable")
-    suffix_array, keys = places[order], keys[order]
-    first = np.searchsorted(keys, wanted.low, "left")
-    hits = np.searchsorted(keys, wanted.high, "right") - first
-    which = np.repeat(np.arange(len(hits)), hits)
-    if not len(which):
+    left, opening = _ends(wanted, rows, shard[places - 1], wanted.before)
+    if not len(left):
         return found
-    place = suffix_array[np.arange(len(which)) - np.repeat(np.cumsum(hits) - hits, hits) + np.repeat(first, hits)]
-    item, start = wanted.item[which], wanted.start[which]
-    # Hits on one diagonal of one item, one word after the other, are one longer match.
-    by = np.lexsort((place, place - start, item))
-    place, start, item, size = place[by], start[by], item[by], wanted.length[which][by]
-    new = np.ones(len(by), dtype=bool)
-    new[1:] = (item[1:] != item[:-1]) | (place[1:] != place[:-1] + 1) | (start[1:] != start[:-1] + 1)
-    heads = np.flatnonzero(new)
-    tails = np.append(heads[1:], len(by)) - 1
-    document = np.searchsorted(begins, place[heads], "right") - 1
-    for h, t, d in zip(heads, tails, document):
-        found[d].append({"item_id": wanted.ids[item[h]], "item_start": int(start[h]),
-                         "start": int(place[h] - begins[d]), "length": int(place[t] - place[h] + size[t])})
+    right, closing = _ends(wanted, rows, shard[places + wanted.window], wanted.after)
+
+    def in_order(at: np.ndarray, window: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        # Matches of one item at one distance between its words and the text's don't overlap.
+        by = np.lexsort((places[at], places[at] - wanted.start[window], wanted.item[window]))
+        return places[at[by]], window[by]
+
+    # So the first end on such a diagonal belongs to its first beginning, and so on.
+    (heads, opening), (tails, closing) = in_order(left, opening), in_order(right, closing)
+    lengths = tails - heads + wanted.length[closing]
+    document = np.searchsorted(begins, heads, "right") - 1
+    for head, w, length, d in zip(heads, opening, lengths, document):
+        found[d].append({"item_id": wanted.ids[wanted.item[w]], "item_start": int(wanted.start[w]),
+                         "start": int(head - begins[d]), "length": int(length)})
     return found
 
 
@@ -136,19 +165,28 @@ def _searcher(wanted: Broadcast) -> Callable[[Column], Column]:
     return matches
 
 
-def verbatim_matches(benchmark: DataFrame, text: Column, window: int = 10,
-                     item_id: str = "item_id", item_text: str = "text") -> Column:
-    """The longest matches of at least ``window`` words between ``text`` and benchmark items, with their places.
+def verbatim_matches(docs: DataFrame, text: str, benchmark: DataFrame, window: int = 10,
+                     item_id: str = "item_id", item_text: str = "text") -> DataFrame:
+    """``doc`` (each row of ``docs``) and ``matches``, its longest common passages with benchmark items.
 
-    Shorter items match as a whole. Null texts and null items have no
-    words. The array holds item_id (as text), the first word in the item and
-    in the document, and the number of words.
+    A match has at least ``window`` words; shorter items match as a whole.
+    Null texts and null items have no words, and an empty benchmark has no
+    matches. ``matches`` holds item_id (as text), the first word in the item
+    and in the document, and the number of words. A benchmark of several
+    blocks is searched block by block, each time over all documents, and
+    what was found is stored before the next block is loaded.
     """
-    spark = benchmark.sparkSession
-    parts = []
+    shared_dir(docs.sparkSession)
+    context = docs.sparkSession.sparkContext
+    found, held = docs.select(F.struct("*").alias("doc")), None
     for items in _blocks(benchmark, item_id, item_text):
-        parts.append(_searcher(spark.sparkContext.broadcast(benchmark_suffixes(items, window)))(text))
-    return F.concat(*parts)
+        if held is not None:
+            found = found.checkpoint()
+            held.destroy()
+        held = context.broadcast(benchmark_suffixes(items, window))
+        matches = _searcher(held)(F.col("doc")[text])
+        found = found.select("doc", (F.concat("matches", matches) if "matches" in found.columns else matches).alias("matches"))
+    return found
 
 
 def words_hit(matches: Column) -> Column:
@@ -170,5 +208,5 @@ def word_count(text: Column) -> Column:
 
 def decontaminate(docs: DataFrame, benchmark: DataFrame, window: int = 10, text: str = "text") -> DataFrame:
     """The rows of ``docs`` in which no benchmark passage occurs; all columns stay as they are."""
-    marked = docs.select(F.struct("*").alias("doc"), verbatim_matches(benchmark, F.col(text), window).alias("matches"))
-    return marked.where(F.size("matches") == 0).select("doc.*")
+    found = verbatim_matches(docs, text, benchmark, window)
+    return found.where(F.size("matches") == 0).select("doc.*")

@@ -60,12 +60,12 @@ def balanced_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def benchmark_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How much of each document occurs verbatim in benchmark items, and in which."""
-    matches = decontamination.verbatim_matches(load(spark, tables_dir, "benchmark"), F.col("text"), BENCHMARK_WINDOW)
-    docs = load(spark, tables_dir, "documents").select("doc_id", "text", matches.alias("matches"))
+    docs = load(spark, tables_dir, "documents").select("doc_id", "text")
+    found = decontamination.verbatim_matches(docs, "text", load(spark, tables_dir, "benchmark"), BENCHMARK_WINDOW)
     items = F.array_sort(F.array_distinct(F.transform("matches", lambda m: m["item_id"])))
-    return docs.select(
-        "doc_id",
-        decontamination.word_count(F.col("text")).cast("long").alias("n_words"),
+    return found.select(
+        "doc.doc_id",
+        decontamination.word_count(F.col("doc.text")).cast("long").alias("n_words"),
         decontamination.words_hit(F.col("matches")).alias("n_hit"),
         F.size(items).cast("long").alias("n_items"),
         F.sha2(F.array_join(items, ",").cast("binary"), 256).alias("items_sha256"),

@@ -2,6 +2,7 @@
 
 import random
 import re
+import time
 
 import numpy as np
 import pytest
@@ -118,14 +119,51 @@ def test_matches_cover_every_window_and_short_item(spark):
     item = sentence(9, 14)
     benchmark = spark.createDataFrame([(1, item), (2, "Zwei Wörter"), (3, None), (4, "--"), (1, item)], "item_id long, text string")
     texts = [*ODD, f"x {item.upper()} y", "a zwei, WöRTER b zwei", " ".join(item.split()[:9])]
-    matches = decontamination.verbatim_matches(benchmark, F.col("text"))
-    docs = documents(spark, texts).select("doc_id", matches.alias("m")).select("doc_id", "m", decontamination.words_hit(F.col("m")).alias("hit"))
+    found = decontamination.verbatim_matches(documents(spark, texts), "text", benchmark)
+    docs = found.select("doc.doc_id", F.col("matches").alias("m"), decontamination.words_hit(F.col("matches")).alias("hit"))
     got = {r["doc_id"]: r for r in docs.collect()}
     assert [got[i]["hit"] for i in range(len(texts))] == [0] * 8 + [14, 2, 0]
     assert {(m["item_id"], m["start"], m["length"]) for m in got[8]["m"]} == {("1", 1, 14)}
     assert decontamination.decontaminate(documents(spark, texts), benchmark).count() == len(texts)
 
 
+def test_matches_equal_a_comparison_of_all_words():
+    rng = random.Random(8)
+    texts = [" ".join(rng.choice("ab" if k % 2 else "abcdz") for _ in range(rng.randint(0, 40))) for k in range(60)]
+    items = [(str(k), " ".join(rng.choice("ab" if k % 2 else "abcd") for _ in range(rng.randint(0, 12)))) for k in range(20)]
+    got = decontamination.search(texts, decontamination.benchmark_suffixes(items, 4))
+    for text, matches in zip(texts, got):
+        own, expected = text.split(), set()
+        for item_id, item in items:
+            other = item.split()
+            for i in range(len(own)):
+                for j in range(len(other)):
+                    if i and j and own[i - 1] == other[j - 1]:
+                        continue
+                    n = 0
+                    while i + n < len(own) and j + n < len(other) and own[i + n] == other[j + n]:
+                        n += 1
+                    if n >= min(4, len(other)):
+                        expected.add((item_id, j, i, n))
+        assert {tuple(m.values()) for m in matches} == expected and len(matches) == len(expected)
+
+
+def test_a_repeated_word_gives_one_match_for_each_place():
+    found = decontamination.search(["a " * 20_000], decontamination.benchmark_suffixes([("1", "a " * 2_000)], 10))[0]
+    assert len(found) < 22_000 and max(m["length"] for m in found) == 2_000
+
+
+def test_a_large_benchmark_is_searched_in_blocks(spark, monkeypatch):
+    items = [sentence(700 + i, 12) for i in range(9)]
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    docs = documents(spark, [*items, *ODD])
+    monkeypatch.setattr(decontamination, "BLOCK_CHARS", 200)
+    found = decontamination.verbatim_matches(docs, "text", benchmark).select("doc.doc_id", "matches.item_id").collect()
+    assert len(found) == docs.count() and all(r["item_id"] == ([str(r["doc_id"])] if (r["doc_id"] or 0) < 9 else [])
+                                              for r in found if r["doc_id"] is not None)
+    assert decontamination.decontaminate(docs, benchmark.limit(0)).count() == docs.count()
+
+
 def test_toxicity_is_learned_from_labels(spark):
     texts = [sentence(i, 40) + (" zorgon blat" if i % 4 == 0 else "") for i in range(400)]
     docs = documents(spark, texts)
@@ -233,6 +271,25 @@ def test_main_text(html, text):
     assert page_text.extract(html, page_text.learn(iter([]))) == text
 
 
+def test_deep_pages_take_time_in_proportion():
+    def seconds(depth):
+        html = "<p>" + "<b>x" * depth + "<div>y</div></i>" * depth
+        begin = time.process_time()
+        page_text.parse(html)
+        return time.process_time() - begin
+
+    assert seconds(40_000) < 8 * max(seconds(10_000), 0.05)
+
+
+def test_copies_of_a_page_count_once_in_the_model(spark):
+    page = "<body><nav><a href=x>Home</a></nav><article><p>{}</p></article></body>"
+    html = [page.format(sentence(i, 20)) for i in range(30)] + [None, ""]
+    once = page_text.page_model(spark.createDataFrame([(h, 1) for h in html], "html string, h int"))
+    assert once == page_text.page_model(spark.createDataFrame([(h, 1) for h in html + html[:1] * 300], "html string, h int"))
+    assert once == pytest.approx(page_text.learn(iter(html)))
+    assert page_text.page_model(spark.createDataFrame([], "html string")) == page_text.learn(iter([]))
+
+
 def test_many_long_comments_are_not_content():
     def page(seed, comments):  # made-up pages
         article = "".join(f"<p>{sentence(seed * 50 + i, 40)}</p>" for i in range(5))
