@@ -75,6 +75,32 @@ def test_personal_data_is_found_where_a_regular_expression_search_finds_it(spark
     assert all(counts[i] == (0, 0, 0, 0) for i in range(8))
 
 
+def test_names_addresses_and_local_phone_numbers_are_found(spark):
+    # Made-up persons, places and numbers, and what only looks like them.
+    rng = random.Random(6)
+
+    def one(i):
+        n, first, last = rng.randint(1, 99), rng.choice(["Anna", "Peter", "Maria", "John"]), rng.choice(["Kessler", "Moreau", "Whitfield"])
+        return [
+            ("please call ", f"{rng.randint(201, 989)}-555-01{n:02}", " today"), ("telefon ", f"(030) 12345{n:02}", " ab neun"),
+            ("we met ", f"{first} {last}", " there"), ("it was signed, ", f"Dr. {first} {last}", " as before"),
+            ("she lives at ", f"{n} Maple Street", ", near us"), ("er wohnt in der ", f"Lindenstraße {n}", " seit langem"),
+            ("released on ", f"2024-01-{n % 28 + 1:02}", " at last", False), ("see order ", f"55512{n:02}", " again", False),
+            ("the ", "Central Library", " is open", False), ("read ", f"Chapter {n}", " first", False), ("since ", f"March {n % 28 + 1}", " it rains", False),
+        ][i % 11]
+
+    planted = [one(i) for i in range(440)]
+    docs = spark.createDataFrame([(i, f"{sentence(i, 8)} {p[0]}{p[1]}{p[2]}.") for i, p in enumerate(planted)], "doc_id long, text string")
+    rows = personal_data.find_personal_data(docs, "text").select("doc.doc_id", "likely").join(docs, "doc_id").collect()
+    hits = wrong = 0
+    for r in rows:
+        values = [r["text"][s["start"]:s["end"]] for s in r["likely"]]
+        real = len(planted[r["doc_id"]]) == 3
+        hits += real and planted[r["doc_id"]][1] in values
+        wrong += sum(not real or v != planted[r["doc_id"]][1] for v in values)
+    assert hits >= 0.9 * 240 and wrong <= 0.1 * hits
+
+
 def test_shards_have_equal_bytes_and_gapless_slots(spark):
     docs = documents(spark, [sentence(i, 1 + i % 40) for i in range(600)])
     size = F.octet_length("text") + 8
