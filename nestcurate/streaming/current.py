@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from nestcurate.operators.dedupe import latest_per_key
-from nestcurate.streaming.jobs import read_stream, run_stream
+from nestcurate.streaming.jobs import in_months, key_month, read_stream, run_stream
 from nestcurate.weather import schema as W
 from nestcurate.weather.curate import curate_with_lineage
 from nestcurate.weather.observations import dedupe
@@ -31,21 +31,10 @@ OBSERVED = T.StructType([*_PUT[:2], *W.CURATED.fields, *_LOG])
 CHANGES = T.StructType([*W.CURATED.fields, *_LOG])
 
 
-def _key_month(key: Column) -> Column:
-    """The month in an object key, so that every put of an object lies in one partition."""
-    return F.coalesce(F.regexp_extract(key, r"(\d{4}-\d{2})-\d{2}T[^/]*$", 1), F.lit("")).alias("month")
-
-
 def _month(time: Column) -> Column:
     return F.substring(time.cast("string"), 1, 7).alias("month")
 
 
-def _months(rows: DataFrame) -> Column:
-    """Whether a log's partition holds a month of ``rows``; months are few, so they are listed."""
-    found = [r["month"] or None for r in rows.select("month").distinct().collect()]
-    return F.col("month").isin([m for m in found if m]) | (F.col("month").isNull() if None in found else F.lit(False))
-
-
 def keep_current(spark: SparkSession, raw_path: str, out_path: str, checkpoint: str,
                  available_now: bool = True, max_files: int | None = None) -> StreamingQuery:
     """Keep the observations under ``out_path`` as a dedupe of all rows landed so far would have them.
@@ -69,18 +58,18 @@ def keep_current(spark: SparkSession, raw_path: str, out_path: str, checkpoint:
         new = so_far("observed", OBSERVED).where(F.col("batch") == batch_id)
         puts = latest_per_key(batch, ["raw_key"], ["landed_at", "land_id"], ["raw_key", "landed_at", "land_id"])
         add(new.select("raw_key", "landed_at", "id", *OBSERVATION).distinct().unionByName(
-            puts.withColumnRenamed("land_id", "id"), allowMissingColumns=True).withColumn("month", _key_month(F.col("raw_key"))), "reported")
+            puts.withColumnRenamed("land_id", "id"), allowMissingColumns=True).withColumn("month", key_month(F.col("raw_key"))), "reported")
 
         # Observations that this batch adds, and those that its objects reported before.
         reported = so_far("reported", REPORTED)
         given = reported.where(F.col("batch") == batch_id).select("raw_key", "month").distinct()
-        touched = reported.where(_months(given)).join(given.select("raw_key"), "raw_key", "left_semi").where(
+        touched = reported.where(in_months(given)).join(given.select("raw_key"), "raw_key", "left_semi").where(
             F.col("localObsTimeStamp").isNotNull()).select(*OBSERVATION, _month(F.col("localObsTimeStamp"))).distinct().checkpoint()
-        rivals = so_far("observed", OBSERVED).where(_months(touched)).drop("month", "batch").join(
+        rivals = so_far("observed", OBSERVED).where(in_months(touched)).drop("month", "batch").join(
             touched.select(*OBSERVATION), OBSERVATION, "left_semi").checkpoint()
         # Of their objects only the last put stands.
-        objects = rivals.select("raw_key", _key_month(F.col("raw_key"))).distinct()
-        last = reported.where(_months(objects)).join(objects.select("raw_key"), "raw_key", "left_semi").groupBy("raw_key").agg(
+        objects = rivals.select("raw_key", key_month(F.col("raw_key"))).distinct()
+        last = reported.where(in_months(objects)).join(objects.select("raw_key"), "raw_key", "left_semi").groupBy("raw_key").agg(
             F.max(F.struct("landed_at", "id")).alias("put")).select("raw_key", "put.*")
         standing = dedupe(rivals.join(last, ["raw_key", "landed_at", "id"], "left_semi"))
         add(touched.join(standing, OBSERVATION, "left").select(*W.CURATED_COLUMNS, "month"), "current")

@@ -73,3 +73,19 @@ def test_current_observations_do_not_depend_on_order_or_batches(spark, tmp_path)
     current.keep_current(spark, src, out, ck, max_files=3)
     assert len(list((tmp_path / "out" / "current").glob("batch=*"))) == 2
     assert sorted(map(str, current.read_current(spark, out).collect())) == sorted(map(str, deduped_observations(raw).collect()))
+
+
+def test_each_key_passes_once_from_its_first_landing(spark, tmp_path):
+    src, out, ck = (str(tmp_path / name) for name in ("src", "out", "ck"))
+    batches = [
+        [put(2, "a", 5, ("X", 1, "10")), put(1, "a", 5), put(3, "a", 9)],  # equal times: the smaller id is first
+        [put(4, "a", 1), put(5, "b", 7), put(5, "b", 7)],  # a was passed on before; a replay of b counts once
+        [(6, "no month in it", 1, *put(6, "c", 2)[3:])],
+        [(7, "no month in it", 1, *put(7, "c", 1)[3:]), put(8, "b", 0)],
+    ]
+    for batch in batches:
+        spark.createDataFrame(batch, W.RAW).coalesce(1).write.mode("append").parquet(src)
+        query = jobs.dedupe_documents(spark, src, out, ck)
+    rows = jobs.read_first_puts(spark, out)
+    assert rows.columns == jobs.FIRST_SEEN.fieldNames() and sorted(r["land_id"] for r in rows.collect()) == [1, 5, 6]
+    assert not any(p["stateOperators"] for p in query.recentProgress)
