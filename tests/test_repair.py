@@ -6,10 +6,11 @@ import json
 import time
 import uuid
 
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from nestcurate.plans import forecasting, ingest, landings, repair
-from nestcurate.sources.fetch import fetch_documents
+from nestcurate.sources.fetch import fetch_documents, slices
 from nestcurate.weather import schema as W
 
 NOON = dt.datetime(2024, 3, 1, 12)
@@ -113,3 +114,11 @@ def test_a_slow_request_holds_up_no_other(spark):
     rows = fetch_documents(spark.range(12).selectExpr("string(id) AS url"), transport, parallelism=1).collect()
     finished = {r["url"]: float(r["body"]) for r in rows}
     assert len(finished) == 12 and finished.pop("0") > max(finished.values())
+
+
+def test_a_task_holds_few_answers_at_a_time(spark):
+    batch = pa.RecordBatch.from_pydict({"url": [str(i) for i in range(700)]})
+    parts = list(slices([batch, batch.slice(0, 0)]))
+    assert max(p.num_rows for p in parts) <= 256 and [u for p in parts for u in p.column("url").to_pylist()] == [str(i) for i in range(700)]
+    rows = fetch_documents(spark.range(700).selectExpr("string(id) AS url"), lambda url: (200, url.encode(), None), parallelism=1, as_bytes=True)
+    assert sorted(int(r["body"]) for r in rows.collect()) == list(range(700)) and rows.where("body = CAST(url AS BINARY)").count() == 700
