@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from nestcurate.llm.spans import running_totals
+from nestcurate.llm.spans import given, running_totals
 from nestcurate.sources.tables import shared_dir
 
 #: Characters of scripts that put no blanks between words; each counts as a word.
@@ -74,19 +74,21 @@ def with_chunks(docs: DataFrame, text: str) -> DataFrame:
 def _common(ours: Column, theirs: Column, whole: Column, backwards: bool) -> Column:
     """Bytes of the words that two pieces of equal length share from their near end; the far word counts if ``whole``."""
     def near(of: Column, n: Column) -> Column:
-        return F.substring(of, F.length(of) - n + 1, n) if backwards else F.substring(of, F.lit(1), n)
+        return F.substring(of, -n, n) if backwards else F.substring(of, F.lit(1), n)
 
-    # Twice as many equal bytes are equal half as often: the length is found bit by bit.
-    steps = F.array(*[F.lit(1 << bit) for bit in range(REACH.bit_length() - 1, -1, -1)])
-    shared = F.aggregate(steps, F.lit(0), lambda n, step: F.when(
-        (n + step <= F.length(ours)) & (near(ours, n + step) == near(theirs, n + step)), n + step).otherwise(n))
+    def shared(pair: Column) -> Column:
+        # Twice as many equal bytes are equal half as often: the length is found bit by bit.
+        steps = F.array(*[F.lit(1 << bit) for bit in range(REACH.bit_length() - 1, -1, -1)])
+        return F.aggregate(steps, F.lit(0), lambda n, step: F.when(
+            (n + step <= pair["size"]) & (near(pair["ours"], n + step) == near(pair["theirs"], n + step)), n + step).otherwise(n))
 
-    def in_words(n: Column) -> Column:
+    def in_words(pair: Column, n: Column) -> Column:
         edge = rf"(?s)[\s{BARE}].*$" if backwards else rf"(?s)^.*[\s{BARE}]"
-        return F.when((n == F.length(ours)) & whole, n).otherwise(
-            F.octet_length(F.regexp_extract(near(ours, n).cast("string"), edge, 0)))
+        return F.when(n == 0, 0).when((n == pair["size"]) & whole, n).otherwise(
+            F.octet_length(F.regexp_extract(near(pair["ours"], n).cast("string"), edge, 0)))
 
-    return F.when(F.length(ours) > 0, F.get(F.transform(F.array(shared), in_words), F.lit(0))).otherwise(0)
+    pair = F.struct(ours.alias("ours"), theirs.alias("theirs"), F.length(ours).alias("size"))
+    return given(pair, lambda p: F.when(p["size"] > 0, given(shared(p), lambda n: in_words(p, n))).otherwise(0))
 
 
 def _repeat(body: Column, m: Column) -> Column:
@@ -107,7 +109,8 @@ def _repeat(body: Column, m: Column) -> Column:
     behind = _common(piece(body, after[0], right), piece(m["original"], after[1], right),
                      (after[0] + right == F.length(body)) | blank(after[0] + right), False)
     same = piece(body, m["start"], size) == piece(m["original"], at, size)
-    return F.struct(F.when(same, m["start"] - before).otherwise(0).alias("start"), F.when(same, m["end"] + behind).otherwise(0).alias("end"))
+    return F.when(same, F.struct((m["start"] - before).alias("start"), (m["end"] + behind).alias("end"))).otherwise(
+        F.struct(F.lit(0).alias("start"), F.lit(0).alias("end")))
 
 
 def _apart(body: Column, r: Column) -> Column:

@@ -7,29 +7,42 @@ place, and the text before a match is its context.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Running totals are built in blocks, as a growing array is copied at each step.
-BLOCK = 500
+#: Running totals are built in blocks, as a growing array is copied at each step; the blocks' totals are built likewise.
+BLOCK = 32
 #: Characters kept of the text on either side of a match.
 CONTEXT = 32
 
 
-def running_totals(values: Column) -> Column:
-    """The sums of the first 1, 2, ... elements of an array of ints."""
+def given(value: Column, result: Callable[[Column], Column]) -> Column:
+    """``result`` of a value that is worked out once, however often ``result`` names it."""
+    return F.get(F.transform(F.array(value), result), F.lit(0))
+
+
+def running_totals(values: Column, levels: int = 2) -> Column:
+    """The sums of the first 1, 2, ... elements of an array of ints; ``levels`` says how often blocks are put in blocks."""
 
     def sums(part: Column) -> Column:
         grown = F.aggregate(part, F.array(F.lit(0)), lambda seen, x: F.concat(seen, F.array(F.element_at(seen, -1) + x)))
         return F.slice(grown, F.lit(2), F.size(part))
 
-    blocks = F.transform(
-        F.sequence(F.lit(0), F.floor((F.size(values) - 1) / BLOCK).cast("int")),
-        lambda i: F.struct(
-            sums(F.slice(values, i * BLOCK + 1, F.lit(BLOCK))).alias("sums"),
-            F.aggregate(F.slice(values, F.lit(1), i * BLOCK), F.lit(0), lambda total, x: total + x).alias("before")))
-    totals = F.flatten(F.transform(blocks, lambda block: F.transform(block["sums"], lambda x: x + block["before"])))
-    return F.when(F.size(values) > 0, totals).otherwise(F.array().cast("array<int>"))
+    def in_blocks(every: Column) -> Column:
+        starts = F.sequence(F.lit(1), F.size(every), F.lit(BLOCK))
+        return given(F.transform(starts, lambda at: sums(F.slice(every, at, F.lit(BLOCK)))), joined)
+
+    def joined(blocks: Column) -> Column:
+        ends = running_totals(F.transform(blocks, lambda block: F.element_at(block, -1)), levels - 1)
+        return given(ends, lambda ends: F.flatten(F.transform(blocks, lambda block, i: F.when(i == 0, block).otherwise(
+            F.transform(block, lambda x: x + F.get(ends, i - 1))))))
+
+    known = F.coalesce(values, F.array().cast("array<int>"))
+    if not levels:
+        return given(known, sums)
+    return given(known, lambda every: F.when(F.size(every) <= BLOCK, sums(every)).otherwise(in_blocks(every)))
 
 
 def with_spans(docs: DataFrame, text: str, patterns: dict[str, str]) -> DataFrame:

@@ -1,5 +1,6 @@
 """Text operators on small made-up tables with odd rows, against plain Python versions of the same rules."""
 
+import itertools
 import random
 import re
 import time
@@ -9,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from nestcurate.llm import (
-    decontamination, line_chunks, mixing, page_text, personal_data, quality, secrets, sharding, simhash, toxicity)
+    decontamination, line_chunks, mixing, page_text, personal_data, quality, secrets, sharding, simhash, spans, toxicity)
 
 DOCUMENT = "doc_id long, text string, lang string, source string, shard int, fp string"
 
@@ -324,3 +325,11 @@ def test_many_long_comments_are_not_content():
 
     model = page_text.learn(iter([page(i, 1) for i in range(50)]))
     assert page_text.extract(page(90, 30), model) == page_text.extract(page(90, 0), model) != ""
+
+
+def test_running_totals_of_any_length(spark):
+    lengths = [0, 1, spans.BLOCK, spans.BLOCK + 1, spans.BLOCK ** 2 + 1, 3 * spans.BLOCK ** 2 + 5]
+    rows = [(n, [i * 7 % 13 for i in range(n)]) for n in lengths]
+    table = spark.createDataFrame([*rows, (-1, None)], "n int, steps array<int>")
+    found = {r["n"]: r["totals"] for r in table.select("n", spans.running_totals(F.col("steps")).alias("totals")).collect()}
+    assert found == {-1: []} | {n: list(itertools.accumulate(steps)) for n, steps in rows}
